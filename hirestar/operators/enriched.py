@@ -171,6 +171,8 @@ def rental_enriched(star: Star, columns: Iterable[str] | None = None) -> DataFra
     unknown = set(wanted) - set(ENRICHED_COLUMNS)
     if unknown:
         raise ValueError(f"not enriched columns: {sorted(unknown)}")
+    if star.enriched is not None:
+        return star.enriched.select(*wanted)
     need = set(wanted)
 
     roles = _roles(star)

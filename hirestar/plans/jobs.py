@@ -8,9 +8,14 @@ operators they wrap take a ``Star`` and can be composed freely.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hirestar.operators import analyses, enriched, kpis, scorecards, spotchecks
-from hirestar.sources.parquet import read_star
+from hirestar.operators import analyses, changes, enriched, kpis, quality, scorecards, spotchecks
+from hirestar.plans import load, report
+from hirestar.session import run_folder
+from hirestar.sources import catalog, layout, tables
+from hirestar.sources.parquet import read_star, table_path
+from hirestar.streaming import jobs as streams
 
 
 def _star(spark: SparkSession, root: str):
@@ -171,3 +176,139 @@ def date_key_to_date(spark: SparkSession, root: str) -> DataFrame:
 
 def rental_day_span(spark: SparkSession, root: str) -> DataFrame:
     return spotchecks.rental_day_span(_star(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_star(spark, root))
+
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_primary_keys(_star(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(_star(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_keys(_star(spark, root))
+
+
+def check_rules(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_rules(_star(spark, root))
+
+
+def validate_star(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_star(_star(spark, root))
+
+
+def flag_maintenance(spark: SparkSession, root: str) -> DataFrame:
+    """Fleet count per status after flagging motorcycles with incidents."""
+    return changes.fleet_by_status(changes.flag_maintenance(_star(spark, root)))
+
+
+def delete_cancelled(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings left after removing the cancelled ones."""
+    return changes.rentals_remaining(changes.delete_cancelled(_star(spark, root)))
+
+
+def insert_promo(spark: SparkSession, root: str) -> DataFrame:
+    """The campaign promo as stored after a checked insert."""
+    star = _star(spark, root)
+    return changes.promos_with_id(changes.insert_promo(star, changes.demo_promo(star)))
+
+
+def load_star_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return load.load_star_quarantine(_star(spark, root), run_folder(spark, "load_star_quarantine"))
+
+
+def upsert_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the stored booking versions into a new current-bookings table."""
+    star = _star(spark, root)
+    return report.upsert_bookings(star.fact_rental, run_folder(spark, "upsert_bookings"))
+
+
+def write_fact_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the fact in the lookup layout and summarises the stored copy by month."""
+    target = run_folder(spark, "fact_layout")
+    layout.write_fact(_star(spark, root).fact_rental, target)
+    return layout.fact_by_month(layout.read_fact(spark, target))
+
+
+def scan_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings of July 2025 picked up at branch 301, read from the laid-out fact."""
+    target = run_folder(spark, "fact_layout")
+    layout.write_fact(_star(spark, root).fact_rental, target)
+    return layout.scan_fact(spark, target, 20250701, 20250731, branch_pickup_id=301)
+
+
+def register_catalog(spark: SparkSession, root: str) -> DataFrame:
+    catalog.register(spark, _star(spark, root))
+    return catalog.catalog_listing(spark)
+
+
+def create_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.create_star_schema(spark, like=_star(spark, root))
+
+
+def run_eda_report(spark: SparkSession, root: str) -> DataFrame:
+    return report.run_eda_report(_star(spark, root), run_folder(spark, "eda_report")).orderBy("analysis")
+
+
+def materialize_enriched(spark: SparkSession, root: str) -> DataFrame:
+    return report.materialize_enriched(_star(spark, root), run_folder(spark, "rental_enriched"))
+
+
+def refresh_rental_summary(spark: SparkSession, root: str) -> DataFrame:
+    return report.refresh_rental_summary(_star(spark, root), run_folder(spark, "rental_summary"))
+
+
+def report_figures(spark: SparkSession, root: str) -> DataFrame:
+    return report.write_report_figures(_star(spark, root), run_folder(spark, "report_figures"))
+
+
+def _stream_fact(spark: SparkSession, root: str) -> DataFrame:
+    return streams.fact_stream(spark, root, table_path("", "fact_rental").lstrip("/"))
+
+
+def _run_stream(spark: SparkSession, job: str, start) -> str:
+    folder = run_folder(spark, job)
+    streams.run_to_end(start(f"{folder}/table", f"{folder}/checkpoint"))
+    return f"{folder}/table"
+
+
+def streaming_rental_summary(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    table = _run_stream(
+        spark, "streaming_rental_summary",
+        lambda t, c: streams.start_rental_summary(star, _stream_fact(spark, root), t, c),
+    )
+    return tables.read_table(spark, table).orderBy(
+        "booking_month", "pickup_autonomous_community", "pickup_province"
+    )
+
+
+def streaming_headline_kpis(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    table = _run_stream(
+        spark, "streaming_headline_kpis",
+        lambda t, c: streams.start_headline_kpis(star, _stream_fact(spark, root), t, c),
+    )
+    return tables.read_table(spark, table)
+
+
+def streaming_channel_revenue(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    table = _run_stream(
+        spark, "streaming_channel_revenue",
+        lambda t, c: streams.start_channel_revenue(star, _stream_fact(spark, root), t, c),
+    )
+    return tables.read_table(spark, table).orderBy(F.desc("revenue_gross_eur"), "channel_name")
+
+
+def streaming_current_bookings(spark: SparkSession, root: str) -> DataFrame:
+    table = _run_stream(
+        spark, "streaming_current_bookings",
+        lambda t, c: streams.start_current_bookings(_stream_fact(spark, root), t, c),
+    )
+    return tables.read_table(spark, table)

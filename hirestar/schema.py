@@ -253,6 +253,8 @@ class Star:
     dim_motorcycle: DataFrame
     dim_customer: DataFrame
     fact_rental: DataFrame
+    # A stored copy of the enriched view to read instead of joining again.
+    enriched: DataFrame | None = field(default=None, compare=False, repr=False)
     # Dimension row counts once measured, by cap; see operators.joins.
     sizes: dict = field(default_factory=dict, compare=False, repr=False)
 
@@ -265,7 +267,11 @@ class Star:
     def with_table(self, name: str, df: DataFrame) -> Star:
         """A new star with one table replaced; this star is left alone."""
         sizes = {} if name != "fact_rental" else dict(self.sizes)
-        return replace(self, sizes=sizes, **{name: df})
+        return replace(self, sizes=sizes, enriched=None, **{name: df})
+
+    def with_enriched(self, enriched: DataFrame) -> Star:
+        """This star with a stored enriched view that analyses read instead of joining."""
+        return replace(self, enriched=enriched)
 
     @property
     def spark(self):
