@@ -12,8 +12,14 @@ from hirestar.operators.analyses import VAT_RATE, _tax_terms
 from hirestar.operators.enriched import rental_enriched
 from hirestar.schema import Star
 
-ZERO = F.lit(0).cast("bigint")
-ZERO_EUR = F.lit(0).cast("decimal(22,2)")
+
+
+def _zero() -> F.Column:
+    return F.lit(0).cast("bigint")
+
+
+def _zero_eur() -> F.Column:
+    return F.lit(0).cast("decimal(22,2)")
 
 
 def customer_scorecard(star: Star) -> DataFrame:
@@ -34,11 +40,11 @@ def customer_scorecard(star: Star) -> DataFrame:
     )
     return star.dim_customer.select("customer_id").join(per, "customer_id", "left").select(
         "customer_id",
-        F.coalesce("bookings", ZERO).alias("bookings"),
-        F.coalesce("completed_bookings", ZERO).alias("completed_bookings"),
-        F.coalesce("lost_bookings", ZERO).alias("lost_bookings"),
-        F.coalesce("spend_completed_eur", ZERO_EUR).alias("spend_completed_eur"),
-        F.coalesce("incident_bookings", ZERO).alias("incident_bookings"),
+        F.coalesce("bookings", _zero()).alias("bookings"),
+        F.coalesce("completed_bookings", _zero()).alias("completed_bookings"),
+        F.coalesce("lost_bookings", _zero()).alias("lost_bookings"),
+        F.coalesce("spend_completed_eur", _zero_eur()).alias("spend_completed_eur"),
+        F.coalesce("incident_bookings", _zero()).alias("incident_bookings"),
         "first_booking_date",
         "last_booking_date",
     )
@@ -56,11 +62,11 @@ def motorcycle_scorecard(star: Star) -> DataFrame:
     )
     return star.dim_motorcycle.select("motorcycle_id").join(per, "motorcycle_id", "left").select(
         "motorcycle_id",
-        F.coalesce("bookings", ZERO).alias("bookings"),
-        F.coalesce("completed_bookings", ZERO).alias("completed_bookings"),
-        F.coalesce("revenue_completed_eur", ZERO_EUR).alias("revenue_completed_eur"),
-        F.coalesce("rental_days_completed", ZERO).alias("rental_days_completed"),
-        F.coalesce("incident_bookings", ZERO).alias("incident_bookings"),
+        F.coalesce("bookings", _zero()).alias("bookings"),
+        F.coalesce("completed_bookings", _zero()).alias("completed_bookings"),
+        F.coalesce("revenue_completed_eur", _zero_eur()).alias("revenue_completed_eur"),
+        F.coalesce("rental_days_completed", _zero()).alias("rental_days_completed"),
+        F.coalesce("incident_bookings", _zero()).alias("incident_bookings"),
     )
 
 
@@ -88,8 +94,8 @@ def branch_net_flow(star: Star) -> DataFrame:
         .select(
             "branch_id",
             "branch_name",
-            F.coalesce("pickups", ZERO).alias("pickups"),
-            F.coalesce("returns", ZERO).alias("returns"),
+            F.coalesce("pickups", _zero()).alias("pickups"),
+            F.coalesce("returns", _zero()).alias("returns"),
         )
         .withColumn("net_inflow", F.col("returns") - F.col("pickups"))
     )
