@@ -20,15 +20,16 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def dimension_rows(star: Star, cap: int = BROADCAST_MAX_ROWS) -> dict[str, int]:
-    """Row counts of the eight dimensions, each capped at ``cap + 1``.
+    """Row counts of the eight dimensions, measured in one job.
 
-    One job: each branch of the union stops reading after ``cap + 1`` rows.
+    Counting reads no column data, only Parquet row-group metadata, so the
+    cost grows with the number of files rather than rows.
     """
     cached = star.sizes.get(cap)
     if cached is not None:
         return cached
     parts = [
-        star.table(t).select(F.lit(t).alias("table_name")).limit(cap + 1)
+        star.table(t).select(F.lit(t).alias("table_name"))
         for t in TABLES
         if t != "fact_rental"
     ]

@@ -29,7 +29,8 @@ def table_path(root: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return conform(spark.read.parquet(table_path(root, table)), table)
+    """One stored table read with its declared schema, so no file footer is read to plan it."""
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(root, table))
 
 
 def read_star(spark: SparkSession, root: str) -> Star:
