@@ -19,13 +19,13 @@ from hirestar.schema import TABLES, Star
 BROADCAST_MAX_ROWS = 200_000
 
 
-def dimension_rows(star: Star, cap: int = BROADCAST_MAX_ROWS) -> dict[str, int]:
+def dimension_rows(star: Star) -> dict[str, int]:
     """Row counts of the eight dimensions, measured in one job.
 
     Counting reads no column data, only Parquet row-group metadata, so the
     cost grows with the number of files rather than rows.
     """
-    cached = star.sizes.get(cap)
+    cached = star.sizes.get("rows")
     if cached is not None:
         return cached
     parts = [
@@ -36,12 +36,14 @@ def dimension_rows(star: Star, cap: int = BROADCAST_MAX_ROWS) -> dict[str, int]:
     rows = reduce(DataFrame.unionByName, parts).groupBy("table_name").count().collect()
     sizes = {t: 0 for t in TABLES if t != "fact_rental"}
     sizes.update({r["table_name"]: r["count"] for r in rows})
-    star.sizes[cap] = sizes
+    star.sizes["rows"] = sizes
     return sizes
 
 
-def is_small(star: Star, table: str, cap: int = BROADCAST_MAX_ROWS) -> bool:
-    return dimension_rows(star, cap)[table] <= cap
+def is_small(star: Star, table: str, cap: int | None = None) -> bool:
+    """Whether ``table`` holds at most ``cap`` rows (default ``BROADCAST_MAX_ROWS``)."""
+    limit = BROADCAST_MAX_ROWS if cap is None else cap
+    return dimension_rows(star)[table] <= limit
 
 
 def join_dimension(

@@ -129,67 +129,103 @@ def _union(parts: list[DataFrame], star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, parts) if parts else _empty(star)
 
 
+def _parents(star: Star) -> tuple[dict[str, DataFrame], dict[str, bool]]:
+    parents = {t: star.table(t) for t in TABLES}
+    small = {t: is_small(star, t) for t in TABLES if t != "fact_rental"}
+    return parents, small
+
+
+ROW_KINDS = ("not_null", "check", "foreign_key", "primary_key")
+KEY_KINDS = ("primary_key", "unique")
+
+
+def row_violations(star: Star, table: str, kinds=ROW_KINDS, parents=None, small=None) -> DataFrame | None:
+    """Row-level violations of one table in a single pass over it.
+
+    Covers required columns, row rules, references and null primary keys, as
+    selected by ``kinds``; one output row per stored row and broken constraint.
+    """
+    df = star.table(table)
+    flags: list[Column] = []
+    if "primary_key" in kinds:
+        flags.append(F.when(F.col(primary_key(table)).isNull(), F.lit(primary_key_name(table))))
+    if "not_null" in kinds:
+        flags += _not_null_flags(table)
+    if "check" in kinds:
+        flags += _rule_flags(table)
+    if "foreign_key" in kinds and any(c == table for c, _, _, _ in FOREIGN_KEYS):
+        if parents is None:
+            parents, small = _parents(star)
+        df, ref_flags = with_reference_flags(df, table, parents, small)
+        flags += ref_flags
+    if not flags:
+        return None
+    return _explode(df, table, flags)
+
+
+def key_violations(star: Star, table: str, kinds=KEY_KINDS) -> DataFrame | None:
+    """Repeated primary-key and natural-key values of one table, from one aggregate.
+
+    Each row contributes one (constraint, value) pair per key; pairs are
+    counted together, combined map-side, and a value held by more than one
+    row is reported once.
+    """
+    pairs = []
+    if "primary_key" in kinds:
+        pairs.append((primary_key_name(table), F.col(primary_key(table)).cast("string")))
+    if "unique" in kinds:
+        pairs += [(name, F.col(c).cast("string")) for t, c, name in UNIQUE_KEYS if t == table]
+    if not pairs:
+        return None
+    keyed = star.table(table).select(
+        F.explode(F.array(*[F.struct(F.lit(n).alias("c"), v.alias("v")) for n, v in pairs])).alias("p")
+    ).where(F.col("p.v").isNotNull())
+    return (
+        keyed.groupBy(F.col("p.c").alias("constraint_name"), F.col("p.v").alias("row_key"))
+        .count()
+        .where(F.col("count") > 1)
+        .select(F.lit(table).alias("table_name"), "constraint_name", "row_key")
+    )
+
+
+def _collect(star: Star, row_kinds=(), key_kinds=()) -> DataFrame:
+    parents, small = _parents(star) if "foreign_key" in row_kinds else (None, None)
+    parts = []
+    for t in TABLES:
+        if row_kinds:
+            part = row_violations(star, t, row_kinds, parents, small)
+            if part is not None:
+                parts.append(part)
+        if key_kinds:
+            part = key_violations(star, t, key_kinds)
+            if part is not None:
+                parts.append(part)
+    return _union(parts, star)
+
+
 def check_not_null(star: Star) -> DataFrame:
     """One row per stored row and required column holding null."""
-    return _union([_explode(star.table(t), t, _not_null_flags(t)) for t in TABLES], star)
+    return _collect(star, row_kinds=("not_null",))
 
 
 def check_rules(star: Star) -> DataFrame:
     """One row per stored row and row rule that evaluates to false."""
-    return _union([_explode(star.table(t), t, flags) for t in TABLES if (flags := _rule_flags(t))], star)
-
-
-def _parents(star: Star) -> tuple[dict[str, DataFrame], dict[str, bool]]:
-    parents = {t: star.table(t) for t in TABLES}
-    small = {t: is_small(star, t) for t in TABLES if t != "fact_rental"}
-    return parents, small
+    return _collect(star, row_kinds=("check",))
 
 
 def check_foreign_keys(star: Star) -> DataFrame:
     """One row per stored row and non-null reference that matches no parent key."""
-    parents, small = _parents(star)
-    parts = []
-    for t in ("dim_branch", "dim_customer", "fact_rental"):
-        df, flags = with_reference_flags(star.table(t), t, parents, small)
-        parts.append(_explode(df, t, flags))
-    return _union(parts, star)
+    return _collect(star, row_kinds=("foreign_key",))
 
 
 def check_primary_keys(star: Star) -> DataFrame:
     """Key values held by more than one row, and one row per row with a null key."""
-    parts = []
-    for t in TABLES:
-        pk = primary_key(t)
-        df = star.table(t).select(pk)
-        repeated = (
-            df.where(F.col(pk).isNotNull())
-            .groupBy(pk)
-            .count()
-            .where(F.col("count") > 1)
-            .select(F.col(pk).cast("string").alias("row_key"))
-        )
-        missing = df.where(F.col(pk).isNull()).select(F.lit(None).cast("string").alias("row_key"))
-        parts.append(
-            repeated.unionByName(missing).select(
-                F.lit(t).alias("table_name"), F.lit(primary_key_name(t)).alias("constraint_name"), "row_key"
-            )
-        )
-    return _union(parts, star)
+    return _collect(star, row_kinds=("primary_key",), key_kinds=("primary_key",))
 
 
 def check_unique(star: Star) -> DataFrame:
     """Natural-key values stored in more than one row; values compare exactly and nulls never collide."""
-    parts = []
-    for t, c, name in UNIQUE_KEYS:
-        parts.append(
-            star.table(t)
-            .where(F.col(c).isNotNull())
-            .groupBy(c)
-            .count()
-            .where(F.col("count") > 1)
-            .select(F.lit(t).alias("table_name"), F.lit(name).alias("constraint_name"), F.col(c).cast("string").alias("row_key"))
-        )
-    return _union(parts, star)
+    return _collect(star, key_kinds=("unique",))
 
 
 def declared_constraints() -> list[tuple[str, str, str]]:
@@ -203,17 +239,12 @@ def declared_constraints() -> list[tuple[str, str, str]]:
 
 
 def all_violations(star: Star) -> DataFrame:
-    """Every violation of every kind, as the five checks report them."""
-    return reduce(
-        DataFrame.unionByName,
-        [
-            check_primary_keys(star),
-            check_not_null(star),
-            check_unique(star),
-            check_foreign_keys(star),
-            check_rules(star),
-        ],
-    )
+    """Every violation of every kind, as the five checks report them.
+
+    Each table is read twice: once for all row-level constraints and once
+    for all key-level ones.
+    """
+    return _collect(star, row_kinds=ROW_KINDS, key_kinds=KEY_KINDS)
 
 
 def validate_star(star: Star) -> DataFrame:
@@ -224,6 +255,7 @@ def validate_star(star: Star) -> DataFrame:
     counts = all_violations(star).groupBy("table_name", "constraint_name").agg(
         F.count(F.lit(1)).alias("violations")
     )
+    # At most one count per declared constraint, so the broadcast is bounded by 110 rows.
     return (
         declared.join(F.broadcast(counts), ["table_name", "constraint_name"], "left")
         .select(

@@ -255,7 +255,7 @@ class Star:
     fact_rental: DataFrame
     # A stored copy of the enriched view to read instead of joining again.
     enriched: DataFrame | None = field(default=None, compare=False, repr=False)
-    # Dimension row counts once measured, by cap; see operators.joins.
+    # Dimension row counts once measured; see operators.joins.
     sizes: dict = field(default_factory=dict, compare=False, repr=False)
 
     def table(self, name: str) -> DataFrame:
