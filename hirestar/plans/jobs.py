@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestar.operators import analyses, changes, enriched, kpis, quality, scorecards, spotchecks
+from hirestar.operators import analyses, changes, enriched, fleet, kpis, quality, scorecards, spotchecks
 from hirestar.plans import load, report
 from hirestar.session import run_folder
 from hirestar.sources import catalog, layout, tables
@@ -170,6 +170,14 @@ def approx_monthly_customers(spark: SparkSession, root: str) -> DataFrame:
     return scorecards.approx_monthly_customers(_star(spark, root))
 
 
+def fleet_daily_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.fleet_daily_occupancy(_star(spark, root))
+
+
+def late_recorded_rows(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.late_recorded_rows(_star(spark, root))
+
+
 def date_key_to_date(spark: SparkSession, root: str) -> DataFrame:
     return spotchecks.date_key_to_date(_star(spark, root))
 
