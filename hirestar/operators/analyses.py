@@ -158,18 +158,19 @@ def top_customers(star: Star, n: int = 10) -> DataFrame:
 def customers_above_average(star: Star) -> DataFrame:
     """Customers whose completed spend is strictly above the mean over spenders.
 
-    The mean is compared exactly as ``spend * customers > total``; the totals
-    come from a scalar subquery over the same aggregate, so no join is needed.
+    The mean comes from one scalar subquery over the same per-customer
+    aggregate, so no join is needed. Its decimal division keeps 18 places:
+    a spend in cents differs from a mean over n customers by at least
+    0.01 / n unless equal, so the comparison is exact for n below 5e15.
     """
     spend = customer_spend(star, ["customer_id", "first_name", "last_name"])
-    totals = spend.agg(
-        F.struct(
-            F.sum("total_spent_eur").alias("total"),
-            F.count(F.lit(1)).cast("decimal(20,0)").alias("n"),
-        ).alias("t")
+    mean = spend.agg(
+        F.try_divide(
+            F.sum("total_spent_eur").cast("decimal(22,2)"), F.count(F.lit(1)).cast("decimal(20,0)")
+        ).alias("mean")
     ).scalar()
     return (
-        spend.where(F.col("total_spent_eur") * totals["n"] > totals["total"])
+        spend.where(F.col("total_spent_eur") > mean)
         .select("customer_id", "first_name", "last_name", "total_spent_eur")
         .orderBy(F.desc("total_spent_eur"), "customer_id")
     )
