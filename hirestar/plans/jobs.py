@@ -319,4 +319,4 @@ def streaming_current_bookings(spark: SparkSession, root: str) -> DataFrame:
         spark, "streaming_current_bookings",
         lambda t, c: streams.start_current_bookings(_stream_fact(spark, root), t, c),
     )
-    return tables.read_table(spark, table)
+    return report.read_current_bookings(spark, table)

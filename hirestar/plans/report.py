@@ -16,9 +16,11 @@ from hirestar.operators.analyses import EDA_ANALYSES, monthly_revenue_rank, top_
 from hirestar.operators.enriched import ENRICHED_COLUMNS, rental_enriched, rental_summary
 from hirestar.operators.kpis import headline_kpis, top_models
 from hirestar.operators.latest import merge_latest
-from hirestar.schema import Star
+from hirestar.schema import SCHEMAS, Star
 from hirestar.sources import tables
 
+FACT_SCHEMA = SCHEMAS["fact_rental"]
+
 MONTH = "booking_month"
 
 
@@ -148,13 +150,34 @@ def write_report_figures(star: Star, location: str) -> DataFrame:
     return tables.read_table(star.spark, location)
 
 
-def upsert_bookings(feed: DataFrame, location: str) -> DataFrame:
+# Rental ids per bucket of the current-bookings table.
+BUCKET_WIDTH = 1 << 22
+
+
+def merge_bookings(feed: DataFrame, location: str, width: int = BUCKET_WIDTH) -> str:
+    """Merges ``feed`` into the current-bookings table at ``location``; returns the new version.
+
+    Only the rental-id buckets the feed touches are read, merged and
+    rewritten. The touched bucket numbers, at most one per ``width`` ids of
+    the feed's range, are the only values brought to the driver.
+    """
+    spark = feed.sparkSession
+    base = tables.current_version(spark, location)
+    rows = feed.where(F.col("rental_id").isNotNull())
+    touched = sorted(r[0] for r in rows.select(tables.bucket_of("rental_id", width)).distinct().collect())
+    current = tables.read_bucketed(spark, location, FACT_SCHEMA, touched) if base else None
+    return tables.replace_buckets(merge_latest(current, rows), location, "rental_id", width, touched, base)
+
+
+def upsert_bookings(feed: DataFrame, location: str, width: int = BUCKET_WIDTH) -> DataFrame:
     """Merges booking versions into the current bookings table at ``location``; latest wins.
 
     The table starts empty when ``location`` has no committed version.
-    Returns the table after the merge.
+    Returns the whole table after the merge.
     """
-    spark = feed.sparkSession
-    current = tables.read_table(spark, location) if tables.current_version(spark, location) else None
-    tables.write_table(merge_latest(current, feed), location)
-    return tables.read_table(spark, location)
+    merge_bookings(feed, location, width)
+    return tables.read_bucketed(feed.sparkSession, location, FACT_SCHEMA)
+
+
+def read_current_bookings(spark: SparkSession, location: str) -> DataFrame:
+    return tables.read_bucketed(spark, location, FACT_SCHEMA)

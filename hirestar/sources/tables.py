@@ -95,3 +95,63 @@ def read_tables(spark: SparkSession, location: str, names: list[str], version: s
         raise FileNotFoundError(f"no committed tables at {location}")
     base = version_path(location, v)
     return {n: spark.read.parquet(f"{base}/{n}") for n in names}
+
+
+# Bucketed tables: rows are split into buckets by ranges of an integer key,
+# and each committed version records which folder holds each bucket. A write
+# replaces only the buckets it touches; the others keep pointing at the
+# folders of earlier versions. Keys that grow with time (rental ids) put a
+# batch of recent rows into few buckets.
+
+BUCKET = "__bucket"
+
+
+def bucket_of(key: str, width: int) -> F.Column:
+    return F.floor(F.col(key) / F.lit(width)).cast("bigint")
+
+
+def _manifest(spark: SparkSession, location: str, version: str | None) -> dict[int, str]:
+    if version is None:
+        return {}
+    log = spark.read.parquet(f"{location.rstrip('/')}/{COMMITS}")
+    row = log.where(F.col("version") == version).select("tables").first()
+    if row is None or not row["tables"]:
+        return {}
+    pairs = (item.split("=", 1) for item in row["tables"].split(";"))
+    return {int(b): path for b, path in pairs}
+
+
+def read_bucketed(spark: SparkSession, location: str, schema, buckets: list[int] | None = None) -> DataFrame:
+    """The current rows of a bucketed table, optionally of some buckets only."""
+    manifest = _manifest(spark, location, current_version(spark, location))
+    paths = [p for b, p in sorted(manifest.items()) if buckets is None or b in buckets]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def replace_buckets(df: DataFrame, location: str, key: str, width: int, touched: list[int], base: str | None) -> str:
+    """Commits ``df``, the complete new rows of the ``touched`` buckets, as a new version.
+
+    Every touched bucket must have rows in ``df``. Buckets not touched keep
+    the folders of version ``base``. Rows are range-partitioned on the key
+    before writing, so a large bucket is written by several tasks.
+    """
+    spark = df.sparkSession
+    version = new_version()
+    folder = version_path(location, version)
+    (
+        df.withColumn(BUCKET, bucket_of(key, width))
+        .repartitionByRange(BUCKET, key)
+        .write.mode("errorifexists")
+        .partitionBy(BUCKET)
+        .parquet(folder)
+    )
+    manifest = _manifest(spark, location, base)
+    manifest.update({b: f"{folder}/{BUCKET}={b}" for b in touched})
+    text = ";".join(f"{b}={p}" for b, p in sorted(manifest.items()))
+    record = spark.createDataFrame([(version, text)], "version string, tables string").withColumn(
+        "committed_at", F.current_timestamp()
+    )
+    record.coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/{COMMITS}")
+    return version

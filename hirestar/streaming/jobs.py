@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hirestar.functions import mean_money
 from hirestar.operators.enriched import SUMMARY_INPUT, rental_enriched, summarize_by_province_month
 from hirestar.operators.kpis import KPI_INPUT, headline_figures
-from hirestar.operators.latest import merge_latest
+from hirestar.plans.report import merge_bookings
 from hirestar.schema import SCHEMAS, Star
 from hirestar.sources import tables
 
@@ -93,13 +93,12 @@ def start_current_bookings(
 
     Each micro-batch is merged into the stored table with the latest-wins
     rule, which is idempotent, so a batch replayed after a restart changes
-    nothing, and a version older than the stored one never replaces it.
+    nothing, and a version older than the stored one never replaces it. Only
+    the rental-id buckets a batch touches are rewritten.
     """
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        current = tables.read_table(spark, location) if tables.current_version(spark, location) else None
-        tables.write_table(merge_latest(current, batch), location)
+        merge_bookings(batch, location)
 
     return _start(stream, "append", sink, checkpoint, once)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hirestar.operators import enriched
 from hirestar.operators.latest import merge_latest
+from hirestar.plans.report import read_current_bookings, upsert_bookings
 from hirestar.sources import tables
 from hirestar.sources.parquet import read_star
 from hirestar.streaming import jobs as streams
@@ -47,5 +48,18 @@ def test_current_bookings_stream_keeps_latest(spark, workdir):
     stream = streams.fact_stream(spark, landing + "/*", files_per_batch=1)
     streams.run_to_end(streams.start_current_bookings(stream, out, ckpt))
     streams.run_to_end(streams.start_current_bookings(streams.fact_stream(spark, landing + "/*"), out, ckpt))
-    got = rows(tables.read_table(spark, out))
+    got = rows(read_current_bookings(spark, out))
     assert same_rows(got, rows(merge_latest(None, star.fact_rental)))
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, workdir):
+    star = read_star(spark, scale_dir("sf0.001"))
+    fact = star.fact_rental
+    target = os.path.join(workdir, "current")
+    upsert_bookings(fact, target, width=100)
+    before = {p for p in tables._manifest(spark, target, tables.current_version(spark, target)).values()}
+    newest = fact.agg(F.max("rental_id")).first()[0]
+    upsert_bookings(fact.where(F.col("rental_id") == newest), target, width=100)
+    after = {p for p in tables._manifest(spark, target, tables.current_version(spark, target)).values()}
+    assert len(before - after) == 1 and len(after - before) == 1
+    assert same_rows(rows(read_current_bookings(spark, target)), rows(merge_latest(None, fact)))
