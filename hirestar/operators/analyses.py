@@ -33,7 +33,7 @@ from hirestar.schema import Star
 VAT_RATE = Decimal("0.21")
 
 
-def _completed(df: DataFrame) -> DataFrame:
+def completed_only(df: DataFrame) -> DataFrame:
     return df.where(is_completed())
 
 
@@ -64,7 +64,7 @@ def status_distribution(star: Star) -> DataFrame:
     ).orderBy(F.desc("bookings"), F.asc_nulls_first("rental_status"))
 
 
-def _by_channel(rows: DataFrame) -> DataFrame:
+def by_channel(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy("channel_name")
         .agg(
@@ -78,10 +78,10 @@ def _by_channel(rows: DataFrame) -> DataFrame:
 
 def revenue_by_channel(star: Star) -> DataFrame:
     """Bookings, gross revenue and mean ticket per channel, all statuses."""
-    return _by_channel(rental_enriched(star, ["channel_name", "total_amount"]))
+    return by_channel(rental_enriched(star, ["channel_name", "total_amount"]))
 
 
-def _by_province(rows: DataFrame) -> DataFrame:
+def by_province(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy("pickup_autonomous_community", "pickup_province")
         .agg(
@@ -96,7 +96,7 @@ def _by_province(rows: DataFrame) -> DataFrame:
 def revenue_by_province(star: Star) -> DataFrame:
     """Bookings, gross revenue and mean days per pickup province, all statuses."""
     cols = ["pickup_autonomous_community", "pickup_province", "total_amount", "rental_days"]
-    return _by_province(rental_enriched(star, cols))
+    return by_province(rental_enriched(star, cols))
 
 
 def promo_usage(star: Star) -> DataFrame:
@@ -136,7 +136,7 @@ def customer_spend(star: Star, attributes: list[str]) -> DataFrame:
     Grouping keys start with ``customer_id``, so after a shuffled join on the
     customer the aggregate reuses that partitioning.
     """
-    rows = _completed(rental_enriched(star, attributes + ["rental_status", "total_amount"]))
+    rows = completed_only(rental_enriched(star, attributes + ["rental_status", "total_amount"]))
     return rows.groupBy(*attributes).agg(
         F.sum("total_amount").alias("total_spent_eur"),
         F.count(F.lit(1)).alias("bookings"),
@@ -176,8 +176,8 @@ def customers_above_average(star: Star) -> DataFrame:
     )
 
 
-def _completed_by_month(star: Star) -> DataFrame:
-    rows = _completed(rental_enriched(star, ["booking_date", "rental_status", "total_amount"]))
+def completed_by_month(star: Star) -> DataFrame:
+    rows = completed_only(rental_enriched(star, ["booking_date", "rental_status", "total_amount"]))
     return rows.groupBy(month_start("booking_date").alias("month")).agg(
         F.count(F.lit(1)).alias("bookings"),
         F.sum("total_amount").alias("revenue_gross_eur"),
@@ -186,7 +186,7 @@ def _completed_by_month(star: Star) -> DataFrame:
 
 def monthly_running_revenue(star: Star) -> DataFrame:
     """Completed bookings and revenue per booking month with a running total."""
-    monthly = _completed_by_month(star)
+    monthly = completed_by_month(star)
     # One row per month: the unpartitioned window is over a few dozen rows.
     running = F.sum("revenue_gross_eur").over(
         Window.orderBy("month").rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -198,7 +198,7 @@ def monthly_running_revenue(star: Star) -> DataFrame:
 
 def monthly_revenue_rank(star: Star) -> DataFrame:
     """Booking months densely ranked by completed revenue."""
-    monthly = _completed_by_month(star)
+    monthly = completed_by_month(star)
     rank = F.dense_rank().over(Window.orderBy(F.desc("revenue_gross_eur")))
     return monthly.select(
         "month", "revenue_gross_eur", rank.cast("bigint").alias("revenue_rank")
@@ -255,14 +255,14 @@ def net_revenue_by_rental(star: Star, n: int = 15) -> DataFrame:
     )
 
 
-def _tax_terms(fact: DataFrame, rate: Decimal) -> DataFrame:
+def with_exact_tax(fact: DataFrame, rate: Decimal) -> DataFrame:
     """Adds the exact expected tax ``x`` of each stored row."""
     return fact.withColumn("x", (F.col("subtotal") - F.col("discount_amount")) * F.lit(rate))
 
 
 def tax_audit(star: Star, rate: Decimal = VAT_RATE, n: int = 10) -> DataFrame:
     """The ``n`` stored rows whose tax deviates most from ``rate`` of the net."""
-    rows = _tax_terms(
+    rows = with_exact_tax(
         star.fact_rental.select("rental_id", "created_at", "subtotal", "discount_amount", "tax_amount"),
         rate,
     ).withColumn("gap", F.abs(F.col("tax_amount") - F.col("x")))
@@ -322,7 +322,7 @@ def customer_ticket_delta(star: Star) -> DataFrame:
     previous row is found without gathering a customer into one task; see
     ``operators.sequence``.
     """
-    rows = _completed(
+    rows = completed_only(
         rental_enriched(
             star, ["customer_id", "booking_date", "rental_id", "created_at", "rental_status", "total_amount"]
         )
@@ -360,7 +360,7 @@ def branch_flows(star: Star) -> DataFrame:
 
 def pricing_by_duration(star: Star) -> DataFrame:
     """Mean daily rate and mean total of completed bookings by rental length."""
-    rows = _completed(rental_enriched(star, ["rental_days", "daily_rate", "total_amount", "rental_status"]))
+    rows = completed_only(rental_enriched(star, ["rental_days", "daily_rate", "total_amount", "rental_status"]))
     return (
         rows.groupBy(duration_segment(labels=SEGMENT_SHORT_LABELS).alias("duration_segment"))
         .agg(mean_money("daily_rate").alias("avg_daily_rate"), mean_money("total_amount").alias("avg_total"))
@@ -370,7 +370,7 @@ def pricing_by_duration(star: Star) -> DataFrame:
 
 def brand_popularity(star: Star) -> DataFrame:
     """Completed bookings and revenue per brand and category as stored."""
-    rows = _completed(rental_enriched(star, ["brand", "motorcycle_category", "rental_status", "total_amount"]))
+    rows = completed_only(rental_enriched(star, ["brand", "motorcycle_category", "rental_status", "total_amount"]))
     return (
         rows.groupBy("brand", "motorcycle_category")
         .agg(F.count(F.lit(1)).alias("bookings"), F.sum("total_amount").alias("revenue_gross_eur"))
@@ -385,7 +385,7 @@ def motorcycles_above_category(star: Star) -> DataFrame:
     the comparison ``bookings * motorcycles > total`` is exact. The category
     table has one row per category, so adaptive execution broadcasts it.
     """
-    rows = _completed(
+    rows = completed_only(
         rental_enriched(star, ["motorcycle_id", "brand", "motorcycle_model", "motorcycle_category", "rental_status"])
     )
     per = rows.groupBy("motorcycle_id", "brand", "motorcycle_model", "motorcycle_category").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirestar.functions import NO_PROMO, date_key_of, is_completed, is_lost, percent
-from hirestar.operators.analyses import _by_channel, _by_province, _completed
+from hirestar.operators.analyses import by_channel, by_province, completed_only
 from hirestar.operators.enriched import rental_enriched
 from hirestar.schema import Star
 
@@ -44,19 +44,19 @@ def headline_kpis(star: Star) -> DataFrame:
 
 def completed_revenue_by_channel(star: Star) -> DataFrame:
     """Completed bookings, gross revenue and mean ticket per channel."""
-    rows = _completed(rental_enriched(star, ["channel_name", "rental_status", "total_amount"]))
-    return _by_channel(rows)
+    rows = completed_only(rental_enriched(star, ["channel_name", "rental_status", "total_amount"]))
+    return by_channel(rows)
 
 
 def completed_revenue_by_province(star: Star) -> DataFrame:
     """Completed bookings, gross revenue and mean days per pickup province."""
     cols = ["pickup_autonomous_community", "pickup_province", "rental_status", "total_amount", "rental_days"]
-    return _by_province(_completed(rental_enriched(star, cols)))
+    return by_province(completed_only(rental_enriched(star, cols)))
 
 
 def top_models(star: Star, n: int = 1) -> DataFrame:
     """The ``n`` brand and model pairs with the most completed bookings."""
-    rows = _completed(rental_enriched(star, ["brand", "motorcycle_model", "rental_status"]))
+    rows = completed_only(rental_enriched(star, ["brand", "motorcycle_model", "rental_status"]))
     return (
         rows.groupBy("brand", "motorcycle_model")
         .agg(F.count(F.lit(1)).alias("bookings"))

@@ -76,11 +76,11 @@ def row_rules() -> dict[str, list[tuple[str, Column]]]:
     }
 
 
-def _not_null_flags(table: str) -> list[Column]:
+def not_null_flags(table: str) -> list[Column]:
     return [F.when(F.col(c).isNull(), F.lit(name)) for t, c, name in not_null_columns() if t == table]
 
 
-def _rule_flags(table: str) -> list[Column]:
+def rule_flags(table: str) -> list[Column]:
     # ``when`` on a null condition yields null, so only a false rule is flagged.
     return [F.when(~cond, F.lit(name)) for name, cond in row_rules().get(table, [])]
 
@@ -150,9 +150,9 @@ def row_violations(star: Star, table: str, kinds=ROW_KINDS, parents=None, small=
     if "primary_key" in kinds:
         flags.append(F.when(F.col(primary_key(table)).isNull(), F.lit(primary_key_name(table))))
     if "not_null" in kinds:
-        flags += _not_null_flags(table)
+        flags += not_null_flags(table)
     if "check" in kinds:
-        flags += _rule_flags(table)
+        flags += rule_flags(table)
     if "foreign_key" in kinds and any(c == table for c, _, _, _ in FOREIGN_KEYS):
         if parents is None:
             parents, small = _parents(star)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirestar.functions import has_incident, is_completed, is_lost, month_start
-from hirestar.operators.analyses import VAT_RATE, _tax_terms
+from hirestar.operators.analyses import VAT_RATE, with_exact_tax
 from hirestar.operators.enriched import rental_enriched
 from hirestar.schema import Star
 
@@ -134,7 +134,7 @@ def approx_monthly_customers(star: Star, rsd: float = SKETCH_RSD) -> DataFrame:
 
 def tax_audit_full(star: Star, rate: Decimal = VAT_RATE) -> DataFrame:
     """Every stored row whose tax differs from ``rate`` of the net, rounded to cents."""
-    rows = _tax_terms(
+    rows = with_exact_tax(
         star.fact_rental.select("rental_id", "created_at", "subtotal", "discount_amount", "tax_amount"), rate
     ).withColumn("expected_tax", F.round("x", 2).cast("decimal(12,2)"))
     return rows.where(~F.col("tax_amount").eqNullSafe(F.col("expected_tax"))).select(

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestar.operators.quality import (
-    _not_null_flags,
-    _rule_flags,
+    not_null_flags,
+    rule_flags,
     validate_star,
     with_reference_flags,
 )
@@ -66,8 +66,27 @@ def read_loaded_star(spark: SparkSession, target: str) -> Star:
 
 
 def load_star_csv(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Typed CSV load of the nine tables, validated, written together only when valid."""
-    return reload_star(read_star_csv(spark, folder), target)
+    """Typed CSV load of the nine tables, validated, written together only when valid.
+
+    The files are parsed once, into a new version folder of ``target`` that
+    is not yet committed; validation reads that Parquet copy. The version is
+    committed when every constraint holds, and otherwise removed, so the
+    current tables at ``target`` never change on a failed load.
+    """
+    parsed = read_star_csv(spark, folder)
+    version = tables.new_version()
+    base = tables.version_path(target, version)
+    for t, df in parsed.items():
+        df.write.mode("errorifexists").parquet(f"{base}/{t}")
+    staged = Star(**{t: spark.read.schema(SCHEMAS[t]).parquet(f"{base}/{t}") for t in TABLES})
+    rows = table_rows(staged)
+    bad = violations_per_table(staged)
+    ok = sum(bad.values()) == 0
+    if ok:
+        tables.commit(spark, target, version, list(TABLES))
+    else:
+        tables.discard(spark, base)
+    return spark.createDataFrame([(t, rows[t], bad[t], ok) for t in TABLES], LOAD_COLUMNS)
 
 
 QUARANTINE_COLUMNS = "table_name string, rows_in bigint, rows_loaded bigint, rows_quarantined bigint"
@@ -116,7 +135,7 @@ def load_star_quarantine(star: Star, target: str) -> DataFrame:
         cols = [f.name for f in SCHEMAS[t].fields]
         df, key_flags = _key_flags(star.table(t), t)
         df, ref_flags = with_reference_flags(df, t, loaded, small)
-        flags = key_flags + _not_null_flags(t) + _rule_flags(t) + ref_flags
+        flags = key_flags + not_null_flags(t) + rule_flags(t) + ref_flags
         marked = df.withColumn("broken", F.array_sort(F.filter(F.array(*flags), lambda x: x.isNotNull())))
         good = marked.where(F.size("broken") == 0).select(*cols)
         bad = marked.where(F.size("broken") > 0).select(*cols, "broken")

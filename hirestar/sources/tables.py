@@ -88,6 +88,13 @@ def write_tables(tables: dict[str, DataFrame], location: str) -> str:
     return version
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Removes an uncommitted version folder that the calling job wrote in this run."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_tables(spark: SparkSession, location: str, names: list[str], version: str | None = None) -> dict[str, DataFrame]:
     """Tables of the current (or given) version written by ``write_tables``."""
     v = version or current_version(spark, location)
