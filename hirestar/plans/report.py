@@ -7,6 +7,7 @@ results in place.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,12 +69,18 @@ def refresh_rental_summary(star: Star, location: str) -> DataFrame:
     return tables.read_table(star.spark, location)
 
 
-def run_eda_report(star: Star, location: str) -> DataFrame:
+# Analyses of one report submitted to Spark at the same time.
+REPORT_CONCURRENCY = 4
+
+
+def run_eda_report(star: Star, location: str, concurrency: int = REPORT_CONCURRENCY) -> DataFrame:
     """Runs the 24 analyses with default parameters and writes each result.
 
     The enriched view is stored once in the run's version folder and every
     analysis reads that copy, so the dimension joins run once per report.
-    Results are committed together; returns (analysis, rows).
+    The analyses are independent jobs, submitted from a few threads so that
+    the cluster runs them side by side. Results are committed together once
+    all are written; returns (analysis, rows).
     """
     spark = star.spark
     version = tables.new_version()
@@ -81,10 +88,16 @@ def run_eda_report(star: Star, location: str) -> DataFrame:
     enriched_path = f"{base}/_enriched"
     write_enriched(star, location, version_folder=enriched_path)
     stored = star.with_enriched(read_enriched(spark, location, path=enriched_path))
-    for name, analysis in EDA_ANALYSES.items():
-        analysis(stored).write.mode("errorifexists").parquet(f"{base}/{name}")
+    stored.sizes.update(star.sizes)
+
+    def run(name: str) -> tuple[str, int]:
+        path = f"{base}/{name}"
+        EDA_ANALYSES[name](stored).write.mode("errorifexists").parquet(path)
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(concurrency, 1)) as pool:
+        counts = list(pool.map(run, EDA_ANALYSES))
     tables.commit(spark, location, version, list(EDA_ANALYSES))
-    counts = [(name, spark.read.parquet(f"{base}/{name}").count()) for name in EDA_ANALYSES]
     return spark.createDataFrame(counts, "analysis string, rows bigint")
 
 
