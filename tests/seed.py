@@ -1,8 +1,8 @@
 """The 160-booking sample star, regenerated from the rule its rows follow.
 
-The published report figures of the sample are asserted in
-``test_published_figures``. Dimension values that the figures depend on are
-listed plainly below; other dimension columns are filled with placeholders.
+The sample's known report figures are asserted in ``test_sample_figures``.
+Dimension values that the figures depend on are listed plainly below; other
+dimension columns are filled with placeholders.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""The published figures of the 160-booking sample star."""
+"""The known report figures of the 160-booking sample star."""
 
 from __future__ import annotations
 
