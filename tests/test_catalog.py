@@ -39,3 +39,10 @@ def test_create_star_schema_declares_68_columns(spark):
     assert defaults[("dim_calendar", "is_weekend")] == "false"
     assert spark.table("fact_rental").count() == 0
     catalog.unregister(spark)
+
+
+def test_data_dictionary_and_column_comments(spark):
+    assert catalog.data_dictionary(spark).count() == 20
+    star = catalog.with_column_comments(small_star(spark, [booking(1, MON)]))
+    field = star.fact_rental.schema["total_amount"]
+    assert "VAT" in field.metadata["comment"]
