@@ -114,3 +114,15 @@ def create_star_schema(spark: SparkSession, like: Star | None = None) -> DataFra
 def data_dictionary(spark: SparkSession) -> DataFrame:
     """Descriptions of the tables, key columns, views and the function."""
     return spark.createDataFrame(sorted(DESCRIPTIONS.items()), "object string, description string")
+
+
+def with_column_comments(star: Star) -> Star:
+    """The star with each described column carrying its description as a ``comment`` in the schema."""
+    described = {}
+    for name, df in star.items():
+        for obj, text in DESCRIPTIONS.items():
+            table, _, column = obj.partition(".")
+            if table == name and column:
+                df = df.withMetadata(column, {"comment": text})
+        described[name] = df
+    return Star(**described)
