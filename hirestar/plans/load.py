@@ -22,7 +22,7 @@ from hirestar.operators.quality import (
 from hirestar.operators.joins import is_small
 from hirestar.schema import SCHEMAS, TABLES, UNIQUE_KEYS, Star, primary_key, primary_key_name
 from hirestar.sources import tables
-from hirestar.sources.csv import read_star_csv
+from hirestar.sources.csv import check_parsed, csv_path, parse_table_csv, typed_table
 
 LOAD_COLUMNS = "table_name string, rows_read bigint, violations bigint, written boolean"
 
@@ -68,24 +68,32 @@ def read_loaded_star(spark: SparkSession, target: str) -> Star:
 def load_star_csv(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Typed CSV load of the nine tables, validated, written together only when valid.
 
-    The files are parsed once, into a new version folder of ``target`` that
-    is not yet committed; validation reads that Parquet copy. The version is
-    committed when every constraint holds, and otherwise removed, so the
-    current tables at ``target`` never change on a failed load.
+    Each file is parsed once, into a staging copy in Parquet next to the
+    target; unreadable fields, validation and the final write all read that
+    copy. The new version is committed only when every constraint holds, so
+    the current tables at ``target`` never change on a failed load. The
+    staging copy, made by this run, is removed at the end.
     """
-    parsed = read_star_csv(spark, folder)
     version = tables.new_version()
-    base = tables.version_path(target, version)
-    for t, df in parsed.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{t}")
-    staged = Star(**{t: spark.read.schema(SCHEMAS[t]).parquet(f"{base}/{t}") for t in TABLES})
-    rows = table_rows(staged)
-    bad = violations_per_table(staged)
-    ok = sum(bad.values()) == 0
-    if ok:
-        tables.commit(spark, target, version, list(TABLES))
-    else:
-        tables.discard(spark, base)
+    staging = f"{target.rstrip('/')}/_staging-{version}"
+    try:
+        staged = {}
+        for t in TABLES:
+            parse_table_csv(spark, csv_path(folder, t), t).write.mode("errorifexists").parquet(f"{staging}/{t}")
+            parsed = spark.read.parquet(f"{staging}/{t}")
+            check_parsed(parsed, csv_path(folder, t), spark)
+            staged[t] = typed_table(parsed, t)
+        star = Star(**staged)
+        rows = table_rows(star)
+        bad = violations_per_table(star)
+        ok = sum(bad.values()) == 0
+        if ok:
+            base = tables.version_path(target, version)
+            for t, df in star.items():
+                df.write.mode("errorifexists").parquet(f"{base}/{t}")
+            tables.commit(spark, target, version, list(TABLES))
+    finally:
+        tables.discard(spark, staging)
     return spark.createDataFrame([(t, rows[t], bad[t], ok) for t in TABLES], LOAD_COLUMNS)
 
 

@@ -79,31 +79,47 @@ def _locate(raw: DataFrame, bad: dict) -> str:
     return f"{bad['__file']} line {line}"
 
 
-def read_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One table from a CSV file, typed as declared, defaults filled for absent columns."""
+def parse_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The fields of ``table`` present in the file, typed, plus where each record came from.
+
+    Extra columns: ``__file``, ``__pos`` (record order in its file) and
+    ``__failed``, the names of fields whose text does not convert.
+    """
     raw = read_raw(spark, path)
     schema = {f.name: f.dataType for f in SCHEMAS[table].fields}
     present = [c for c in raw.columns if c in schema]
     unknown = [c for c in raw.columns if not c.startswith("__") and c not in schema]
     if unknown:
         raise CsvError(f"{path}: columns not in {table}: {unknown}")
-    typed = raw.select(
+    failed = [
+        F.when(F.col(c).isNotNull() & _convert(F.col(c), schema[c]).isNull(), F.lit(c)) for c in present
+    ]
+    return raw.select(
+        *[_convert(F.col(c), schema[c]).alias(c) for c in present],
         "__file",
         "__pos",
-        *[F.col(c).alias(f"__raw_{c}") for c in present],
-        *[_convert(F.col(c), schema[c]).alias(c) for c in present],
+        F.filter(F.array(*failed), lambda x: x.isNotNull()).alias("__failed"),
     )
-    failed = [
-        F.when(F.col(f"__raw_{c}").isNotNull() & F.col(c).isNull(), F.lit(c)) for c in present
-    ]
-    problems = typed.select(
-        "__file", "__pos", F.filter(F.array(*failed), lambda x: x.isNotNull()).alias("cols")
-    ).where(F.size("cols") > 0)
-    first = problems.orderBy("__file", "__pos").limit(1).collect()
+
+
+def check_parsed(parsed: DataFrame, path: str, spark: SparkSession) -> None:
+    """Raises ``CsvError`` naming file and line of the first record with a field that did not convert."""
+    first = parsed.where(F.size("__failed") > 0).orderBy("__file", "__pos").limit(1).collect()
     if first:
         bad = first[0].asDict()
-        raise CsvError(f"{_locate(raw, bad)}: cannot read {', '.join(bad['cols'])} as declared")
-    return apply_defaults(typed.select(*present), table)
+        raise CsvError(f"{_locate(read_raw(spark, path), bad)}: cannot read {', '.join(bad['__failed'])} as declared")
+
+
+def typed_table(parsed: DataFrame, table: str) -> DataFrame:
+    """The declared columns of a parsed table, defaults filled for columns the file lacks."""
+    return apply_defaults(parsed.drop("__file", "__pos", "__failed"), table)
+
+
+def read_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One table from a CSV file, typed as declared, defaults filled for absent columns."""
+    parsed = parse_table_csv(spark, path, table)
+    check_parsed(parsed, path, spark)
+    return typed_table(parsed, table)
 
 
 def read_star_csv(spark: SparkSession, folder: str) -> Star:
