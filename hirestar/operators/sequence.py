@@ -2,15 +2,21 @@
 
 A window partitioned by the entity alone sends every row of one entity to one
 task; a single tour-operator customer holding a large share of all bookings
-would then sort that share in one task. Ordering is by a day column first, so
-the work splits in two levels instead:
+would then sort that share in one task. Rows are ordered by a day column,
+then by an integer id, then by further columns, so the work splits in two
+levels instead:
 
-1. Within each (entity, day) the previous row is a window ``lag``; such a
-   group holds one entity's rows of one day only.
+1. Rows are grouped by (entity, day, id range), where an id range holds
+   ``chunk`` consecutive ids. Within a group the previous row is a window
+   ``lag``; a group holds at most ``chunk`` ids of one entity on one day.
 2. The first row of a group takes the last value of the entity's previous
-   day that has rows. That comes from one summary row per (entity, day),
-   made by an aggregate that combines map-side, and a window over those
-   summary rows, of which an entity has at most one per calendar day.
+   non-empty group. That comes from one summary row per group, made by an
+   aggregate that combines map-side, and a window over those summary rows.
+   An entity has one summary row per day and id range it uses, far fewer
+   than its rows.
+
+Ranges follow the id order, so the two levels together give exactly the
+order (day, id, further columns).
 """
 
 from __future__ import annotations
@@ -18,6 +24,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Consecutive ids per group of the first level.
+DEFAULT_CHUNK = 1 << 20
+
 
 def previous_in_sequence(
     rows: DataFrame,
@@ -26,26 +35,28 @@ def previous_in_sequence(
     order: list[str],
     value: str,
     out: str,
+    chunk: int = DEFAULT_CHUNK,
 ) -> DataFrame:
     """Adds ``out``: ``value`` of the row just before in (``day``, *``order``) per ``entity``.
 
-    Null for an entity's first row. Rows tied on every order column get some
-    order among themselves; callers use keys where such rows are identical.
+    ``order[0]`` must be an integer id. Null for an entity's first row. Rows
+    tied on every order column get some order among themselves; callers use
+    keys where such rows are identical.
     """
-    in_day = Window.partitionBy(entity, day).orderBy(*order)
-    level1 = rows.withColumn("__prev_in_day", F.lag(value).over(in_day)).withColumn(
-        "__pos", F.row_number().over(in_day)
-    )
-    last_of_day = rows.groupBy(entity, day).agg(
-        F.max_by(F.col(value), F.struct(*order)).alias("__last")
+    grouped = rows.withColumn("__range", F.floor(F.col(order[0]) / F.lit(chunk)))
+    group = [entity, day, "__range"]
+    in_group = Window.partitionBy(*group).orderBy(*order)
+    level1 = grouped.withColumn("__prev_in_group", F.lag(value).over(in_group)).withColumn(
+        "__pos", F.row_number().over(in_group)
     )
-    by_day = Window.partitionBy(entity).orderBy(day)
-    prev_day = last_of_day.select(entity, day, F.lag("__last").over(by_day).alias("__prev_day"))
+    last_of_group = grouped.groupBy(*group).agg(F.max_by(F.col(value), F.struct(*order)).alias("__last"))
+    across = Window.partitionBy(entity).orderBy(day, "__range")
+    prev_group = last_of_group.select(*group, F.lag("__last").over(across).alias("__prev_group"))
     return (
-        level1.join(prev_day, [entity, day], "inner")
+        level1.join(prev_group, group, "inner")
         .withColumn(
             out,
-            F.when(F.col("__pos") == 1, F.col("__prev_day")).otherwise(F.col("__prev_in_day")),
+            F.when(F.col("__pos") == 1, F.col("__prev_group")).otherwise(F.col("__prev_in_group")),
         )
-        .drop("__prev_in_day", "__pos", "__prev_day")
+        .drop("__prev_in_group", "__pos", "__prev_group", "__range")
     )
