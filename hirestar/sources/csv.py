@@ -61,6 +61,8 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
         .withColumn("__file", F.col("_metadata.file_path"))
         .withColumn("__pos", F.monotonically_increasing_id())

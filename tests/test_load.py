@@ -34,13 +34,16 @@ def test_csv_promo_ids_written_as_floats(spark, workdir):
     path = _write(
         workdir,
         "dim_promo.csv",
-        PROMO_HEADER + '2.0,A,percent,5.00,"with, comma"\n,B,fixed,1.00,\n3,C,fixed,2.00,"say ""hi""\nnext"\n',
+        PROMO_HEADER
+        + '2.0,A,percent,5.00,"with, comma"\n,B,fixed,1.00,\n3,C,fixed,2.00,"say ""hi""\nnext"\n'
+        + "4, D ,fixed,1.00,trailing \n",
     )
-    got = rows(read_table_csv(spark, path, "dim_promo").orderBy("code"))
+    got = rows(read_table_csv(spark, path, "dim_promo").orderBy("promo_id"))
     assert got == [
-        (2, "A", "percent", Decimal("5.00"), "with, comma"),
         (None, "B", "fixed", Decimal("1.00"), None),
+        (2, "A", "percent", Decimal("5.00"), "with, comma"),
         (3, "C", "fixed", Decimal("2.00"), 'say "hi"\nnext'),
+        (4, " D ", "fixed", Decimal("1.00"), "trailing "),
     ]
 
 

@@ -30,6 +30,7 @@ def _write_csv(star, folder: str) -> None:
         (
             star.table(t).select(*cols).coalesce(1).write.option("header", True)
             .option("escape", '"').option("nullValue", "").option("emptyValue", '""')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(f"{folder}/{t}.csv")
         )
 
