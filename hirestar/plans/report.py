@@ -32,11 +32,10 @@ def write_enriched(star: Star, location: str, version_folder: str | None = None)
     busy day can still be split) before the write, so each month is written
     by few tasks into few files.
     """
-    rows = rental_enriched(star)
-    parts = max(rows.rdd.getNumPartitions(), 1)
     laid = (
-        rows.withColumn(MONTH, F.trunc("booking_date", "month"))
-        .repartitionByRange(parts, "booking_date", "rental_id")
+        rental_enriched(star)
+        .withColumn(MONTH, F.trunc("booking_date", "month"))
+        .repartitionByRange("booking_date", "rental_id")
         .sortWithinPartitions("booking_date", "rental_id")
     )
     if version_folder is not None:
