@@ -163,13 +163,8 @@ def row_violations(star: Star, table: str, kinds=ROW_KINDS, parents=None, small=
     return _explode(df, table, flags)
 
 
-def key_violations(star: Star, table: str, kinds=KEY_KINDS) -> DataFrame | None:
-    """Repeated primary-key and natural-key values of one table, from one aggregate.
-
-    Each row contributes one (constraint, value) pair per key; pairs are
-    counted together, combined map-side, and a value held by more than one
-    row is reported once.
-    """
+def key_pairs(star: Star, table: str, kinds=KEY_KINDS) -> DataFrame | None:
+    """One (table, constraint, value) row per stored row and declared key of ``table``; nulls left out."""
     pairs = []
     if "primary_key" in kinds:
         pairs.append((primary_key_name(table), F.col(primary_key(table)).cast("string")))
@@ -177,29 +172,38 @@ def key_violations(star: Star, table: str, kinds=KEY_KINDS) -> DataFrame | None:
         pairs += [(name, F.col(c).cast("string")) for t, c, name in UNIQUE_KEYS if t == table]
     if not pairs:
         return None
-    keyed = star.table(table).select(
-        F.explode(F.array(*[F.struct(F.lit(n).alias("c"), v.alias("v")) for n, v in pairs])).alias("p")
-    ).where(F.col("p.v").isNotNull())
     return (
-        keyed.groupBy(F.col("p.c").alias("constraint_name"), F.col("p.v").alias("row_key"))
-        .count()
-        .where(F.col("count") > 1)
-        .select(F.lit(table).alias("table_name"), "constraint_name", "row_key")
+        star.table(table)
+        .select(F.explode(F.array(*[F.struct(F.lit(n).alias("c"), v.alias("v")) for n, v in pairs])).alias("p"))
+        .where(F.col("p.v").isNotNull())
+        .select(F.lit(table).alias("table_name"), F.col("p.c").alias("constraint_name"), F.col("p.v").alias("row_key"))
     )
 
 
+def key_violations(pairs: DataFrame) -> DataFrame:
+    """Key values held by more than one row, each reported once.
+
+    All tables' pairs are counted by one aggregate, combined map-side, so
+    every key constraint of the star costs a single shuffle.
+    """
+    return pairs.groupBy("table_name", "constraint_name", "row_key").count().where(F.col("count") > 1).drop("count")
+
+
 def _collect(star: Star, row_kinds=(), key_kinds=()) -> DataFrame:
     parents, small = _parents(star) if "foreign_key" in row_kinds else (None, None)
     parts = []
+    keyed = []
     for t in TABLES:
         if row_kinds:
             part = row_violations(star, t, row_kinds, parents, small)
             if part is not None:
                 parts.append(part)
         if key_kinds:
-            part = key_violations(star, t, key_kinds)
+            part = key_pairs(star, t, key_kinds)
             if part is not None:
-                parts.append(part)
+                keyed.append(part)
+    if keyed:
+        parts.append(key_violations(reduce(DataFrame.unionByName, keyed)))
     return _union(parts, star)
 
 
