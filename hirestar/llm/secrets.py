@@ -1,0 +1,101 @@
+"""Secrets in documents: known formats, and random strings that tokenise badly.
+
+A BPE vocabulary spends few tokens on words and many on random characters. A
+long run of key characters with few characters per token is therefore
+reported, unless it has the form of a digest, a UUID or a plain number, which
+are random but public.
+
+Positions count code points from 0; ends are exclusive. Null texts count as
+empty. Every input row gives one output row.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hirestar.llm.bpe import rank_encoding
+
+# In the order in which spans with equal starts are listed.
+KINDS = ("assign", "access", "hex", "random")
+
+_ASSIGN = re.compile(
+    r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
+)
+_ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
+_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
+_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hex, UUIDs, numbers.
+_PUBLIC = re.compile(
+    r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
+    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9_=+/-]+)",
+    re.IGNORECASE,
+)
+
+MIN_ASSIGNED = 12
+MAX_CHARS_PER_TOKEN = 1.9
+
+Span = tuple[int, int, int]
+
+
+def format_spans(text: str) -> list[Span]:
+    """(start, kind, end) of the secrets with a known format."""
+    spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= MIN_ASSIGNED]
+    spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
+    spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    return sorted(spans)
+
+
+def random_spans(text: str, count_tokens, known: list[Span]) -> list[Span]:
+    """(start, kind, end) of random strings that touch no span of ``known``."""
+    found = []
+    for m in _RUN.finditer(text):
+        run, start, end = m[0], m.start(), m.end()
+        if _PUBLIC.fullmatch(run) or any(a < end and start < b for a, _, b in known):
+            continue
+        if len(run) < MAX_CHARS_PER_TOKEN * count_tokens(run):
+            found.append((start, 3, end))
+    return found
+
+
+def find_secrets(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """``doc_id`` and ``spans``, an array of (kind, start, end) by start and kind."""
+    ranks = Path(ranks_file).read_bytes()
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = rank_encoding(ranks)
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+        for batch in batches:
+            out = []
+            for text in batch["text"].to_pylist():
+                known = format_spans(text)
+                spans = sorted(known + random_spans(text, lambda s: len(encoding.encode_ordinary(s)), known))
+                out.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out, kind)], names=["doc_id", "spans"])
+
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        scan, f"doc_id {dict(docs.dtypes)['doc_id']}, spans array<struct<kind:string,start:int,end:int>>"
+    )
+
+
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_report(found: DataFrame) -> DataFrame:
+    """Per document: secrets of each known format, a digest of their spans, and all spans as text."""
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(_joined(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        _joined(F.col("spans")).alias("spans"),
+        count("random").alias("n_random"),
+    )
