@@ -189,11 +189,12 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """Token count and digests of the ids and of the decoded bytes, to verify a stored encoding."""
+    """Per document: token count, digests of the ids and of the decoded bytes, and the ids."""
     decoded = decode_documents(encode_documents(docs, ranks_file), ranks_file)
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )

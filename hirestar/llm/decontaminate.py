@@ -20,6 +20,7 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirestar.llm.stored import stored
 
@@ -31,7 +32,6 @@ BLOCK_BYTES = 8 << 20
 _NORMAL = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
-_HITS = "array<struct<start:int,end:int>>"
 
 
 def words(text: bytes) -> list[bytes]:
@@ -78,8 +78,8 @@ def _windows(items: tuple[tuple[str, bytes], ...]) -> Windows:
     return Windows(items)
 
 
-def _scan(docs: DataFrame, key: str, items: tuple[tuple[str, bytes], ...]) -> DataFrame:
-    """``key``, n_words, hits and items of each row of ``docs`` (key, text)."""
+def _scan(rows: DataFrame, items: tuple[tuple[str, bytes], ...]) -> DataFrame:
+    """doc, n_words, hits and items of each of ``rows`` (doc, text)."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = _windows(items)
@@ -93,18 +93,22 @@ def _scan(docs: DataFrame, key: str, items: tuple[tuple[str, bytes], ...]) -> Da
                 hits.append([{"start": a, "end": b} for a, b in ranges])
                 found.append(sorted(names))
             yield pa.RecordBatch.from_arrays(
-                [batch[key], pa.array(counts, pa.int64()), pa.array(hits, hit_type), pa.array(found, pa.list_(pa.string()))],
-                names=[key, "n_words", "hits", "items"],
+                [batch["doc"], pa.array(counts, pa.int64()), pa.array(hits, hit_type), pa.array(found, pa.list_(pa.string()))],
+                names=["doc", "n_words", "hits", "items"],
             )
 
-    texts = docs.select(key, F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(scan, f"{key} {dict(docs.dtypes)[key]}, n_words bigint, hits {_HITS}, items array<string>")
+    found = StructType.fromDDL("n_words bigint, hits array<struct<start:int,end:int>>, items array<string>")
+    texts = rows.select("doc", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    return texts.mapInArrow(scan, StructType([rows.schema["doc"], *found]))
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Per document: doc_id, n_words, ``hits`` (word ranges) and the ``items`` they come from.
+def find_benchmark_passages(
+    docs: DataFrame, benchmark: DataFrame, carry: tuple[str, ...] = ("doc_id",), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Per document: ``doc``, n_words, ``hits`` (word ranges) and the ``items`` they come from.
 
-    ``block_bytes`` bounds the benchmark text that is collected and broadcast at once.
+    ``doc`` holds the columns named in ``carry``. ``block_bytes`` bounds the
+    benchmark text that is collected and broadcast at once.
     """
     items = benchmark.where("text is not null").select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.col("text").cast("binary").alias("text")
@@ -116,26 +120,28 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_bytes:
     def collected(k: int) -> tuple[tuple[str, bytes], ...]:
         return tuple((r["item"], bytes(r["text"])) for r in items.where(block == k).collect())
 
+    rows = docs.select(F.struct(*(docs[c] for c in carry)).alias("doc"), docs["text"])
     if blocks == 1:
-        return _scan(docs, "doc_id", collected(0))
-    rows = stored(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "scanned_documents")
-    found = _scan(rows, "row", collected(0))
+        return _scan(rows, collected(0))
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scanned_documents")
+    numbered = rows.select(F.struct("row").alias("doc"), "text")
+    found = _scan(numbered, collected(0))
     for k in range(1, blocks):
-        found = found.unionByName(_scan(rows, "row", collected(k)))
-    merged = found.groupBy("row").agg(
+        found = found.unionByName(_scan(numbered, collected(k)))
+    merged = found.groupBy("doc.row").agg(
         F.max("n_words").alias("n_words"),
         F.flatten(F.collect_list("hits")).alias("hits"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
     )
-    return rows.select("row", "doc_id").join(merged, "row").drop("row")
+    return rows.select("row", "doc").join(merged, "row").drop("row")
 
 
 def contamination(found: DataFrame) -> DataFrame:
-    """Per document: hit words, benchmark items with occurring windows, and the verdict."""
+    """``doc``, hit words, benchmark items with occurring windows, and the verdict."""
     positions = F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["end"] - 1)))
     n_hit = F.size(F.array_distinct(positions)).cast("long")
     return found.select(
-        "doc_id",
+        "doc",
         "n_words",
         n_hit.alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),

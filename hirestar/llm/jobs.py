@@ -5,8 +5,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from hirestar.llm import bpe, decontaminate, hash_tree, line_frequency, secrets
+from pyspark.sql import functions as F
+
+from hirestar.llm import (
+    bpe,
+    dart_minhash,
+    decontaminate,
+    hash_tree,
+    kneser_ney,
+    line_chunks,
+    line_frequency,
+    secret_scan,
+    suffix_index,
+)
 
 SHARDS = 16
 
@@ -16,32 +27,66 @@ def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
+def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encodes and decodes every document, and returns digests of both results."""
-    return bpe.token_digests(_read(spark, root, "documents"), ranks_file())
+    return bpe.token_digests(read(spark, root, "documents"), ranks_file())
 
 
 def line_frequency_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Judges every document by its words and by the lines it shares with its source."""
-    return line_frequency.judge_documents(_read(spark, root, "documents"))
+    return line_frequency.judge_documents(read(spark, root, "documents"))
 
 
 def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
     """Places every document in one of 16 shards that can grow without reshuffling."""
-    placed = hash_tree.assign_shards(_read(spark, root, "documents"), SHARDS)
+    placed = hash_tree.assign_shards(read(spark, root, "documents"), SHARDS)
     return placed.selectExpr("doc_id", "size", "text_crc32", "'key' as law", "shard", "slot", "grown_shard")
 
 
-def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+def exposed_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Finds credentials and random strings in every document."""
-    return secrets.secret_report(secrets.find_secrets(_read(spark, root, "documents"), ranks_file()))
+    return secret_scan.secret_report(secret_scan.find_secrets(read(spark, root, "documents"), ranks_file()))
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Finds benchmark passages in every document."""
-    found = decontaminate.find_benchmark_passages(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
-    return decontaminate.contamination(found)
+    found = decontaminate.find_benchmark_passages(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return decontaminate.contamination(found).select("doc.doc_id", "*").drop("doc")
+
+
+def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the documents labelled as good and not toxic."""
+    return read(spark, root, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def perplexity_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Scores every document under a language model of the trusted ones."""
+    docs = read(spark, root, "documents")
+    judged = kneser_ney.Classifier(docs, trusted_documents(spark, root)).judge(docs)
+    return judged.select("doc.doc_id", "doc.lang", "perplexity", "limit", "kept")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Removes multi-line passages that occur in several places from every document."""
+    cleaned = line_chunks.drop_repeated_chunks(read(spark, root, "documents"))
+    return cleaned.select("doc.doc_id", "n_chunks", "n_removed", F.length("text").alias("n_chars_left"), "text")
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Groups all documents into classes of near duplicates."""
+    return dart_minhash.near_duplicates(read(spark, root, "documents")).select("doc_id", "class_id", "first")
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Removes all strings of 200 bytes that occur more than once from every document."""
+    return suffix_index.remove_repeats(read(spark, root, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -41,8 +41,8 @@ def test_same_as_brute_force_in_one_block_and_in_many(spark):
     items, texts = _case()
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     for block_bytes in (decontaminate.BLOCK_BYTES, 100):
-        found = decontaminate.find_benchmark_passages(odd(documents(spark, texts)), benchmark, block_bytes)
-        got = {r["doc_id"]: tuple(r)[1:] for r in decontaminate.contamination(found).collect()}
+        found = decontaminate.find_benchmark_passages(odd(documents(spark, texts)), benchmark, block_bytes=block_bytes)
+        got = {r["doc"]["doc_id"]: tuple(r)[1:] for r in decontaminate.contamination(found).collect()}
         assert got == {i: brute_force(t, items) for i, t in enumerate(texts)}
 
 
