@@ -1,7 +1,7 @@
 """Text quality as perplexity under an interpolated modified Kneser-Ney model.
 
-The model is trained on trusted documents. Its n-grams run over 64 classes of
-characters: letters, and groups of digits, capitals, punctuation and other
+The model is trained on trusted documents. Its n-grams run over 32 classes of
+characters: letters, capitals, punctuation with digits, symbols and other
 scripts. That bounds every table of the model, whatever the size of the
 corpus, so that it can be broadcast, and it fits any language. The counts
 cover all trusted text; each order is smoothed by joins of count tables that
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hirestar.llm.stored import stored
 
-CLASSES = 64
+CLASSES = 32
 ORDER = 4
 QUANTILE = 0.995
 _SLICE_CHARS = 1 << 22
@@ -34,12 +34,12 @@ _SLICE_CHARS = 1 << 22
 
 def _class_table() -> np.ndarray:
     """The class of each ASCII character."""
-    table = np.arange(128) % 18 + 30  # punctuation
+    table = np.full(128, 30)  # symbols
     table[[9, 11, 12, 13, 32]] = 0
     table[10] = 1
     table[97:123] = np.arange(26) + 2
     table[65:91] = 28
-    table[48:58] = 29
+    table[[*range(48, 58), *map(ord, ".,;:!?'\"()-")]] = 29
     return table.astype(np.int32)
 
 
@@ -49,7 +49,7 @@ _TABLE = _class_table()
 def grams(text: str, order: int = ORDER) -> np.ndarray:
     """The n-gram that ends at each character, as a number in base CLASSES."""
     points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4")
-    classes = np.where(points < 128, _TABLE[np.minimum(points, 127)], 48 + points % 16).astype(np.int32)
+    classes = np.where(points < 128, _TABLE[np.minimum(points, 127)], 31).astype(np.int32)
     padded = np.concatenate([np.zeros(order - 1, np.int32), classes])
     out = np.zeros(len(classes), np.int32)
     for k in range(order):
@@ -152,7 +152,8 @@ class Classifier:
     def __init__(self, docs: DataFrame, trusted_ids: DataFrame):
         ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
         texts = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
-        self.model = docs.sparkSession.sparkContext.broadcast(train(texts.join(ids, "doc_id", "left_semi")))
+        # The ids grow with the corpus, so they are never broadcast.
+        self.model = docs.sparkSession.sparkContext.broadcast(train(texts.join(ids.hint("merge"), "doc_id", "left_semi")))
         scores = texts.select("doc_id", "lang", perplexity(F.col("text"), self.model).alias("perplexity"))
         limit = F.percentile_approx("perplexity", QUANTILE, 10000).alias("limit")
         trusted = stored(scores, "perplexities").join(ids, "doc_id", "left_semi")
