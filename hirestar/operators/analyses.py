@@ -133,14 +133,15 @@ CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "nationality", "is
 def customer_spend(star: Star, attributes: list[str]) -> DataFrame:
     """Completed spend and bookings per customer with a completed booking.
 
-    Grouping keys start with ``customer_id``, so after a shuffled join on the
-    customer the aggregate reuses that partitioning.
+    Bookings are combined by customer before the customer table is joined, so a
+    customer with very many bookings costs one row per task.
     """
-    rows = completed_only(rental_enriched(star, attributes + ["rental_status", "total_amount"]))
-    return rows.groupBy(*attributes).agg(
+    rows = completed_only(rental_enriched(star, ["customer_id", "rental_status", "total_amount"], with_customer=False))
+    spend = rows.groupBy("customer_id").agg(
         F.sum("total_amount").alias("total_spent_eur"),
         F.count(F.lit(1)).alias("bookings"),
     )
+    return star.dim_customer.select(*attributes).join(spend, "customer_id")
 
 
 def top_customers(star: Star, n: int = 10) -> DataFrame:
@@ -192,7 +193,7 @@ def monthly_running_revenue(star: Star) -> DataFrame:
         Window.orderBy("month").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return monthly.select(
-        "month", "bookings", "revenue_gross_eur", running.alias("revenue_running_eur")
+        "month", "bookings", "revenue_gross_eur", running.cast("decimal(22,2)").alias("revenue_running_eur")
     ).orderBy("month")
 
 
@@ -298,8 +299,9 @@ def fleet_utilization(star: Star) -> DataFrame:
 
 def bookings_per_customer(star: Star) -> DataFrame:
     """Enriched bookings of every customer with one, any status."""
-    rows = rental_enriched(star, ["customer_id", "is_tourist"])
-    return rows.groupBy("customer_id", "is_tourist").agg(F.count(F.lit(1)).alias("n"))
+    rows = rental_enriched(star, ["customer_id"], with_customer=False)
+    per = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    return star.dim_customer.select("customer_id", "is_tourist").join(per, "customer_id")
 
 
 def repeat_customers(star: Star) -> DataFrame:

@@ -95,7 +95,6 @@ def insert_promo(star: Star, rows: DataFrame) -> Star:
         .unionByName(self_id)
         .unionByName(self_code)
         .distinct()
-        .limit(20)
         .collect()
     )
     if problems:

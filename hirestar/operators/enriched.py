@@ -158,11 +158,14 @@ def _roles(star: Star) -> list[tuple[str, DataFrame, str, str, dict[str, str]]]:
     ]
 
 
-def rental_enriched(star: Star, columns: Iterable[str] | None = None) -> DataFrame:
+def rental_enriched(star: Star, columns: Iterable[str] | None = None, with_customer: bool = True) -> DataFrame:
     """One row per stored booking whose references (other than promo) all resolve.
 
     ``columns`` limits the output to those enriched columns, in view order;
-    the row set is the same whatever is asked for. Small dimensions (counted
+    the row set is the same whatever is asked for. Without ``with_customer`` the
+    customer is not looked up, for callers that group by ``customer_id`` first
+    and join one row per customer: one customer may hold a large share of all
+    bookings. Small dimensions (counted
     first) are broadcast; large ones, customer and motorcycle at scale, are
     shuffled joins, run last so that the broadcast semi-joins have already
     dropped dangling rows.
@@ -175,7 +178,7 @@ def rental_enriched(star: Star, columns: Iterable[str] | None = None) -> DataFra
         return star.enriched.select(*wanted)
     need = set(wanted)
 
-    roles = _roles(star)
+    roles = [r for r in _roles(star) if with_customer or r[0] != "dim_customer"]
     fact_cols = {FACT_COLUMNS[c] for c in need if c in FACT_COLUMNS}
     for c, sources in DERIVED.items():
         if c in need:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirestar.operators.enriched import rental_enriched
+from hirestar.operators.latest import latest_versions
 from hirestar.schema import Star
 
 ON_HIRE_STATUSES = ("active", "completed")
@@ -17,12 +18,13 @@ def fleet_daily_occupancy(star: Star) -> DataFrame:
 
     A booking that went ahead (status exactly 'active' or 'completed') holds
     its motorcycle from the pickup date up to, not including, the return
-    date. Each booking contributes one row per day it spans, at most its
+    date. Only the latest recorded version of a booking counts. Each booking contributes one row per day it spans, at most its
     length, and the counts are combined map-side. Only days with a
     motorcycle on hire appear.
     """
+    current = star.with_table("fact_rental", latest_versions(star.fact_rental))
     rows = rental_enriched(
-        star, ["pickup_branch_id", "pickup_branch_name", "rental_status", "pickup_date", "return_date"]
+        current, ["pickup_branch_id", "pickup_branch_name", "rental_status", "pickup_date", "return_date"]
     ).where(F.col("rental_status").isin(*ON_HIRE_STATUSES) & (F.col("return_date") > F.col("pickup_date")))
     days = rows.select(
         "pickup_branch_id",

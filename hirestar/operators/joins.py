@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from hirestar.schema import TABLES, Star
 
 BROADCAST_MAX_ROWS = 200_000
+# These grow with the business; Spark decides about them by size at run time.
+GROWING = ("dim_customer", "dim_motorcycle")
 
 
 def dimension_rows(star: Star) -> dict[str, int]:
@@ -31,7 +33,7 @@ def dimension_rows(star: Star) -> dict[str, int]:
     parts = [
         star.table(t).select(F.lit(t).alias("table_name"))
         for t in TABLES
-        if t != "fact_rental"
+        if t != "fact_rental" and t not in GROWING
     ]
     rows = reduce(DataFrame.unionByName, parts).groupBy("table_name").count().collect()
     sizes = {t: 0 for t in TABLES if t != "fact_rental"}
@@ -41,9 +43,9 @@ def dimension_rows(star: Star) -> dict[str, int]:
 
 
 def is_small(star: Star, table: str, cap: int | None = None) -> bool:
-    """Whether ``table`` holds at most ``cap`` rows (default ``BROADCAST_MAX_ROWS``)."""
+    """Whether ``table`` may be broadcast: fixed in nature and of at most ``cap`` rows (default ``BROADCAST_MAX_ROWS``)."""
     limit = BROADCAST_MAX_ROWS if cap is None else cap
-    return dimension_rows(star)[table] <= limit
+    return table not in GROWING and dimension_rows(star)[table] <= limit
 
 
 def join_dimension(

@@ -28,7 +28,7 @@ def customer_scorecard(star: Star) -> DataFrame:
     Bookings are aggregated by customer first; the customer table is joined to
     those per-customer rows, never to the bookings.
     """
-    rows = rental_enriched(star, ["customer_id", "rental_status", "total_amount", "has_incident", "booking_date"])
+    rows = rental_enriched(star, ["customer_id", "rental_status", "total_amount", "has_incident", "booking_date"], with_customer=False)
     per = rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.count_if(is_completed()).alias("completed_bookings"),

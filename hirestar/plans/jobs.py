@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from hirestar.operators import analyses, changes, enriched, fleet, kpis, quality, scorecards, spotchecks
 from hirestar.plans import load, report
-from hirestar.session import run_folder
+from hirestar.schema import TABLES, Star
+from hirestar.session import job_folder
 from hirestar.sources import catalog, layout, tables
 from hirestar.sources.parquet import read_star, table_path
 from hirestar.streaming import jobs as streams
@@ -31,7 +32,10 @@ def rental_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def net_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return enriched.net_revenue(_star(spark, root))
+    """Net revenue of every booking; also registers the tables and the SQL function of the same meaning."""
+    star = _star(spark, root)
+    catalog.register(spark, star)
+    return enriched.net_revenue(star)
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -227,26 +231,35 @@ def insert_promo(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_star_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return load.load_star_quarantine(_star(spark, root), run_folder(spark, "load_star_quarantine"))
+    return load.load_star_quarantine(_star(spark, root), job_folder(spark, "load_star_quarantine", root))
 
 
 def upsert_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Merges the stored booking versions into a new current-bookings table."""
     star = _star(spark, root)
-    return report.upsert_bookings(star.fact_rental, run_folder(spark, "upsert_bookings"))
+    return report.upsert_bookings(star.fact_rental, job_folder(spark, "upsert_bookings", root))
+
+
+def _fact_layout(spark: SparkSession, root: str) -> str:
+    """The folder of the laid-out fact, named by the state of the source files."""
+    files = spark.read.parquet(table_path(root, "fact_rental")).select("_metadata.file_path", "_metadata.file_modification_time")
+    state = files.groupBy("file_path").agg(F.max("file_modification_time").alias("changed"))
+    newest = state.agg(F.count("*"), F.max("changed"), F.sum(F.xxhash64("file_path", "changed") % 1_000_003)).first()
+    return job_folder(spark, "fact_layout", f"{root.rstrip('/')}?{tuple(newest)}")
 
 
 def write_fact_layout(spark: SparkSession, root: str) -> DataFrame:
     """Writes the fact in the lookup layout and summarises the stored copy by month."""
-    target = run_folder(spark, "fact_layout")
+    target = _fact_layout(spark, root)
     layout.write_fact(_star(spark, root).fact_rental, target)
     return layout.fact_by_month(layout.read_fact(spark, target))
 
 
 def scan_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Bookings of July 2025 picked up at branch 301, read from the laid-out fact."""
-    target = run_folder(spark, "fact_layout")
-    layout.write_fact(_star(spark, root).fact_rental, target)
+    """Bookings of July 2025 picked up at branch 301, from the laid-out fact, which is written only if the source changed."""
+    target = _fact_layout(spark, root)
+    if tables.current_version(spark, target) is None:
+        layout.write_fact(_star(spark, root).fact_rental, target)
     return layout.scan_fact(spark, target, 20250701, 20250731, branch_pickup_id=301)
 
 
@@ -256,31 +269,32 @@ def register_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_star_schema(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.create_star_schema(spark, like=_star(spark, root))
+    stored = Star(**{t: spark.read.parquet(table_path(root, t)) for t in TABLES})
+    return catalog.create_star_schema(spark, like=stored)
 
 
 def run_eda_report(spark: SparkSession, root: str) -> DataFrame:
-    return report.run_eda_report(_star(spark, root), run_folder(spark, "eda_report")).orderBy("analysis")
+    return report.run_eda_report(_star(spark, root), job_folder(spark, "eda_report", root)).orderBy("analysis")
 
 
 def materialize_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return report.materialize_enriched(_star(spark, root), run_folder(spark, "rental_enriched"))
+    return report.materialize_enriched(_star(spark, root), job_folder(spark, "rental_enriched", root))
 
 
 def refresh_rental_summary(spark: SparkSession, root: str) -> DataFrame:
-    return report.refresh_rental_summary(_star(spark, root), run_folder(spark, "rental_summary"))
+    return report.refresh_rental_summary(_star(spark, root), job_folder(spark, "rental_summary", root))
 
 
 def report_figures(spark: SparkSession, root: str) -> DataFrame:
-    return report.write_report_figures(_star(spark, root), run_folder(spark, "report_figures"))
+    return report.write_report_figures(_star(spark, root), job_folder(spark, "report_figures", root))
 
 
 def _stream_fact(spark: SparkSession, root: str) -> DataFrame:
-    return streams.fact_stream(spark, root, table_path("", "fact_rental").lstrip("/"))
+    return streams.fact_stream(spark, table_path(root, "fact_rental"))
 
 
-def _run_stream(spark: SparkSession, job: str, start) -> str:
-    folder = run_folder(spark, job)
+def _run_stream(spark: SparkSession, root: str, job: str, start) -> str:
+    folder = job_folder(spark, job, root)
     streams.run_to_end(start(f"{folder}/table", f"{folder}/checkpoint"))
     return f"{folder}/table"
 
@@ -288,7 +302,7 @@ def _run_stream(spark: SparkSession, job: str, start) -> str:
 def streaming_rental_summary(spark: SparkSession, root: str) -> DataFrame:
     star = _star(spark, root)
     table = _run_stream(
-        spark, "streaming_rental_summary",
+        spark, root, "streaming_rental_summary",
         lambda t, c: streams.start_rental_summary(star, _stream_fact(spark, root), t, c),
     )
     return tables.read_table(spark, table).orderBy(
@@ -299,7 +313,7 @@ def streaming_rental_summary(spark: SparkSession, root: str) -> DataFrame:
 def streaming_headline_kpis(spark: SparkSession, root: str) -> DataFrame:
     star = _star(spark, root)
     table = _run_stream(
-        spark, "streaming_headline_kpis",
+        spark, root, "streaming_headline_kpis",
         lambda t, c: streams.start_headline_kpis(star, _stream_fact(spark, root), t, c),
     )
     return tables.read_table(spark, table)
@@ -308,7 +322,7 @@ def streaming_headline_kpis(spark: SparkSession, root: str) -> DataFrame:
 def streaming_channel_revenue(spark: SparkSession, root: str) -> DataFrame:
     star = _star(spark, root)
     table = _run_stream(
-        spark, "streaming_channel_revenue",
+        spark, root, "streaming_channel_revenue",
         lambda t, c: streams.start_channel_revenue(star, _stream_fact(spark, root), t, c),
     )
     return tables.read_table(spark, table).orderBy(F.desc("revenue_gross_eur"), "channel_name")
@@ -316,7 +330,7 @@ def streaming_channel_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_current_bookings(spark: SparkSession, root: str) -> DataFrame:
     table = _run_stream(
-        spark, "streaming_current_bookings",
+        spark, root, "streaming_current_bookings",
         lambda t, c: streams.start_current_bookings(_stream_fact(spark, root), t, c),
     )
     return report.read_current_bookings(spark, table)

@@ -8,6 +8,7 @@ such as tests, set one first.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,9 +30,7 @@ RECOMMENDED_CONF = {
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder of the session for durable job state."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: configure a shared folder for job state"
@@ -39,6 +38,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def job_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The lasting folder of ``job`` for the tables under ``root``: a later call finds what an earlier one stored."""
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/hirestar/{job}/{name}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the session's shared folder."""
     return f"{checkpoint_root(spark)}/hirestar/{job}/{uuid.uuid4().hex}"

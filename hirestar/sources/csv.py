@@ -31,9 +31,8 @@ def _convert(raw: Column, dtype: T.DataType) -> Column:
     """The typed value of a text field; null when the text does not convert."""
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
         # Whole numbers only, also when written with a decimal point.
-        wide = raw.try_cast("decimal(38,6)")
-        whole = F.when(wide == F.floor(wide), wide)
-        return whole.try_cast(dtype)
+        whole = F.when(raw.rlike(r"^\s*[+-]?\d+(\.0*)?\s*$"), F.substring_index(raw, ".", 1))
+        return F.trim(whole).try_cast(dtype)
     if isinstance(dtype, T.DecimalType):
         exact = raw.try_cast("decimal(38,10)")
         typed = raw.try_cast(dtype)
@@ -61,6 +60,8 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("inferSchema", False)
+        # No field holds this, so that "" stays an empty text and only an unquoted empty field is null.
+        .option("nullValue", "\x00")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -28,20 +28,13 @@ from hirestar.schema import SCHEMAS, Star
 from hirestar.sources import tables
 
 
-def fact_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """Booking rows read as a stream from the Parquet files in ``folder``, oldest files first.
-
-    ``file_glob`` restricts the files read, for a folder that holds other
-    tables too.
-    """
+def fact_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Booking rows read as a stream from the Parquet file or folder at ``path``, oldest files first."""
     reader = spark.readStream.schema(SCHEMAS["fact_rental"]).option("latestFirst", False)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # A stream refuses the plain path of a file but takes a pattern that matches it.
+    return reader.parquet(path if path.endswith("*") else f"{path[:-1]}[{path[-1]}]")
 
 
 def _start(result: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str, once: bool) -> StreamingQuery:
