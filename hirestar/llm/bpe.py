@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirestar.llm.stored import stored
+from hirestar.llm.stored import sliced, stored
 
 # The split pattern that belongs to the published rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -112,7 +112,7 @@ def _encode(df: DataFrame, keys: list[str], ranks: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = rank_encoding(ranks)
-        for batch in batches:
+        for batch in sliced(batches):
             ids = pa.array([_ids(encoding, t) for t in batch["text"].to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch[k] for k in keys), ids], names=[*keys, "ids"])
 
@@ -178,7 +178,7 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = rank_encoding(ranks)
-        for batch in batches:
+        for batch in sliced(batches):
             out = [encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist()) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["ids"], pa.array(out, pa.binary())], names=["doc_id", "ids", "decoded"]

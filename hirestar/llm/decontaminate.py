@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirestar.llm.stored import stored
+from hirestar.llm.stored import sliced, stored
 
 WINDOW_WORDS = 13
 # A document is contaminated when at least one in so many of its words is hit.
@@ -84,7 +84,7 @@ def _scan(rows: DataFrame, items: tuple[tuple[str, bytes], ...]) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = _windows(items)
         hit_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
+        for batch in sliced(batches):
             counts, hits, found = [], [], []
             for text in batch["text"].to_pylist():
                 own = words(text)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirestar.llm.stored import stored
+from hirestar.llm.stored import sliced, stored
 
 MAX_SHARE = 0.05
 MIN_DOCUMENTS = 10
@@ -73,7 +73,7 @@ def profile(text: bytes) -> dict:
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     line = pa.struct([("line", pa.int32()), ("hash", pa.int64()), ("words", pa.int32())])
-    for batch in batches:
+    for batch in sliced(batches):
         rows = [profile(t) for t in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [

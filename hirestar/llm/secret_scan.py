@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirestar.llm.bpe import rank_encoding
+from hirestar.llm.stored import sliced
 
 # In the order in which spans with equal starts are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -70,7 +71,7 @@ def find_secrets(docs: DataFrame, ranks_file: str) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = rank_encoding(ranks)
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
+        for batch in sliced(batches):
             out = []
             for text in batch["text"].to_pylist():
                 known = format_spans(text)

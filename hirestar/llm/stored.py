@@ -1,7 +1,10 @@
-"""Intermediate tables written to the session's shared folder."""
+"""Intermediate tables in the session's shared folder, and Arrow batches of bounded size."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hirestar.session import run_folder
@@ -16,3 +19,10 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     folder = run_folder(df.sparkSession, job)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that Python holds few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
