@@ -4,6 +4,7 @@ from hirestar.functions.money import (
     exact_mean,
     mean_days,
     mean_money,
+    mean_of_sum,
     percent,
     ratio,
     round_cents,
@@ -38,6 +39,7 @@ __all__ = [
     "is_weekend_day",
     "mean_days",
     "mean_money",
+    "mean_of_sum",
     "month_start",
     "net_before_tax",
     "net_revenue",

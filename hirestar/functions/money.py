@@ -41,6 +41,11 @@ def mean_days(c: str | Column) -> Column:
     return exact_mean(c, 2, 10, integral=True)
 
 
+def mean_of_sum(total: str, count: str) -> Column:
+    """``total / count`` to cents, for an amount that was summed before; null when the count is 0."""
+    return F.try_divide(F.col(total).cast("decimal(22,2)"), F.col(count).cast(COUNT)).cast("decimal(12,2)")
+
+
 def ratio(numerator: Column, denominator: Column, scale: int, precision: int) -> Column:
     """Exact ``numerator / denominator`` of two integer values, rounded half away from zero."""
     return F.try_divide(numerator.cast(COUNT), denominator.cast(COUNT)).cast(

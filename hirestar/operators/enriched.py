@@ -158,14 +158,17 @@ def _roles(star: Star) -> list[tuple[str, DataFrame, str, str, dict[str, str]]]:
     ]
 
 
-def rental_enriched(star: Star, columns: Iterable[str] | None = None, with_customer: bool = True) -> DataFrame:
+def rental_enriched(
+    star: Star, columns: Iterable[str] | None = None, with_customer: bool = True, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per stored booking whose references (other than promo) all resolve.
 
     ``columns`` limits the output to those enriched columns, in view order;
     the row set is the same whatever is asked for. Without ``with_customer`` the
     customer is not looked up, for callers that group by ``customer_id`` first
     and join one row per customer: one customer may hold a large share of all
-    bookings. Small dimensions (counted
+    bookings. ``carry`` names further columns of the fact to pass on unchanged.
+    Small dimensions (counted
     first) are broadcast; large ones, customer and motorcycle at scale, are
     shuffled joins, run last so that the broadcast semi-joins have already
     dropped dangling rows.
@@ -174,7 +177,7 @@ def rental_enriched(star: Star, columns: Iterable[str] | None = None, with_custo
     unknown = set(wanted) - set(ENRICHED_COLUMNS)
     if unknown:
         raise ValueError(f"not enriched columns: {sorted(unknown)}")
-    if star.enriched is not None:
+    if star.enriched is not None and not carry:
         return star.enriched.select(*wanted)
     need = set(wanted)
 
@@ -184,6 +187,7 @@ def rental_enriched(star: Star, columns: Iterable[str] | None = None, with_custo
         if c in need:
             fact_cols.update(sources)
     fact_cols.update(r[2] for r in roles)
+    fact_cols.update(carry)
     if "promo_code" in need:
         fact_cols.add("promo_id")
     df = star.fact_rental.select(*sorted(fact_cols))
@@ -214,7 +218,7 @@ def rental_enriched(star: Star, columns: Iterable[str] | None = None, with_custo
             out.append(has_incident().alias(c))
         else:
             out.append(F.col(c))
-    return df.select(*out)
+    return df.select(*out, *carry)
 
 
 SUMMARY_KEYS = ("pickup_autonomous_community", "pickup_province", "booking_month")

@@ -1,12 +1,13 @@
-"""Fleet use over time: motorcycles on hire per branch and day, and the feed's recording lag."""
+"""Fleet use over time: motorcycles on hire, clashing hires, transfers between branches, and the feed's recording lag."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirestar.operators.enriched import rental_enriched
 from hirestar.operators.latest import latest_versions
+from hirestar.operators.sequence import previous_in_sequence
 from hirestar.schema import Star
 
 ON_HIRE_STATUSES = ("active", "completed")
@@ -18,9 +19,9 @@ def fleet_daily_occupancy(star: Star) -> DataFrame:
 
     A booking that went ahead (status exactly 'active' or 'completed') holds
     its motorcycle from the pickup date up to, not including, the return
-    date. Only the latest recorded version of a booking counts. Each booking contributes one row per day it spans, at most its
-    length, and the counts are combined map-side. Only days with a
-    motorcycle on hire appear.
+    date. Only the latest recorded version of a booking counts. Each booking
+    contributes one row per day it spans, and the counts are combined map-side.
+    Only days with a motorcycle on hire appear.
     """
     current = star.with_table("fact_rental", latest_versions(star.fact_rental))
     rows = rental_enriched(
@@ -55,3 +56,72 @@ def late_recorded_rows(star: Star, after_days: int = LATE_AFTER_DAYS) -> DataFra
         .agg(F.count(F.lit(1)).alias("late_rows"), F.max("lag_days").alias("max_lag_days"))
         .orderBy("recorded_month")
     )
+
+
+def _hires(star: Star, *columns: str) -> DataFrame:
+    """Bookings that went ahead, each once; only the fact is read."""
+    rows = latest_versions(star.fact_rental.select("rental_id", "created_at", "motorcycle_id", "status", *columns))
+    return rows.where(F.col("status").isin(*ON_HIRE_STATUSES) & F.col("motorcycle_id").isNotNull())
+
+
+def _day(key: Column) -> Column:
+    """A number that never falls as a yyyymmdd key rises, and rises by about one a day, also for keys that are no date."""
+    in_year = key % 10000
+    day = F.floor(in_year / 100) * 31 + F.least(in_year % 100, F.lit(30))
+    return F.floor(key / 10000) * 403 + F.least(day, F.lit(402))
+
+
+def double_bookings(star: Star) -> DataFrame:
+    """Pairs of bookings that have the same motorcycle on hire at the same time.
+
+    A hire is spread over the days it lasts and meets the hires that start on
+    one of them. Each pair therefore meets once, on the day the later hire
+    starts, and hires that do not overlap hardly ever meet.
+    """
+    hires = _hires(star, "pickup_date_key", "return_date_key").where("pickup_date_key < return_date_key")
+    out = hires.select(
+        "motorcycle_id",
+        F.col("rental_id").alias("a"),
+        F.col("pickup_date_key").alias("a_from"),
+        F.col("return_date_key").alias("a_to"),
+        F.explode(F.sequence(_day(F.col("pickup_date_key")), _day(F.col("return_date_key")))).alias("day"),
+    )
+    starting = hires.select(
+        "motorcycle_id",
+        F.col("rental_id").alias("b"),
+        F.col("pickup_date_key").alias("b_from"),
+        F.col("return_date_key").alias("b_to"),
+        _day(F.col("pickup_date_key")).alias("day"),
+    )
+    earlier = (F.col("a_from") < F.col("b_from")) | ((F.col("a_from") == F.col("b_from")) & (F.col("a") < F.col("b")))
+    return (
+        out.join(starting, ["motorcycle_id", "day"])
+        .where(earlier & (F.col("b_from") < F.col("a_to")))
+        .select(
+            "motorcycle_id",
+            F.least("a", "b").alias("rental_id"),
+            F.greatest("a", "b").alias("other_rental_id"),
+            F.col("b_from").alias("overlap_from_key"),
+            F.least("a_to", "b_to").alias("overlap_to_key"),
+        )
+    )
+
+
+def fleet_relocations(star: Star) -> DataFrame:
+    """Transfers between branches, needed where a motorcycle's next hire starts elsewhere than the last one ended."""
+    hires = previous_in_sequence(
+        _hires(star, "pickup_date_key", "return_date_key", "branch_pickup_id", "branch_return_id"),
+        entity="motorcycle_id",
+        day="pickup_date_key",
+        order=["return_date_key", "rental_id"],
+        value="branch_return_id",
+        out="from_branch_id",
+    )
+    return (
+        hires.where("from_branch_id <> branch_pickup_id")
+        .groupBy("from_branch_id", F.col("branch_pickup_id").alias("to_branch_id"), "motorcycle_id")
+        .agg(F.count("*").alias("n"))
+        .groupBy("from_branch_id", "to_branch_id")
+        .agg(F.sum("n").alias("transfers"), F.count("*").alias("motorcycles"))
+        .orderBy("from_branch_id", "to_branch_id")
+    )

@@ -163,47 +163,37 @@ def row_violations(star: Star, table: str, kinds=ROW_KINDS, parents=None, small=
     return _explode(df, table, flags)
 
 
-def key_pairs(star: Star, table: str, kinds=KEY_KINDS) -> DataFrame | None:
-    """One (table, constraint, value) row per stored row and declared key of ``table``; nulls left out."""
-    pairs = []
-    if "primary_key" in kinds:
-        pairs.append((primary_key_name(table), F.col(primary_key(table)).cast("string")))
-    if "unique" in kinds:
-        pairs += [(name, F.col(c).cast("string")) for t, c, name in UNIQUE_KEYS if t == table]
-    if not pairs:
-        return None
-    return (
-        star.table(table)
-        .select(F.explode(F.array(*[F.struct(F.lit(n).alias("c"), v.alias("v")) for n, v in pairs])).alias("p"))
-        .where(F.col("p.v").isNotNull())
-        .select(F.lit(table).alias("table_name"), F.col("p.c").alias("constraint_name"), F.col("p.v").alias("row_key"))
-    )
-
+def key_violations(star: Star, table: str, kinds=KEY_KINDS) -> list[DataFrame]:
+    """Key values of ``table`` held by more than one row, each reported once; nulls never collide.
 
-def key_violations(pairs: DataFrame) -> DataFrame:
-    """Key values held by more than one row, each reported once.
-
-    All tables' pairs are counted by one aggregate, combined map-side, so
-    every key constraint of the star costs a single shuffle.
+    Each key is counted in its own type, so only the bare key is shuffled.
     """
-    return pairs.groupBy("table_name", "constraint_name", "row_key").count().where(F.col("count") > 1).drop("count")
+    keys = [(primary_key(table), primary_key_name(table))] if "primary_key" in kinds else []
+    if "unique" in kinds:
+        keys += [(c, name) for t, c, name in UNIQUE_KEYS if t == table]
+    return [
+        star.table(table)
+        .where(F.col(c).isNotNull())
+        .groupBy(c)
+        .count()
+        .where(F.col("count") > 1)
+        .select(
+            F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), F.col(c).cast("string").alias("row_key")
+        )
+        for c, name in keys
+    ]
 
 
 def _collect(star: Star, row_kinds=(), key_kinds=()) -> DataFrame:
     parents, small = _parents(star) if "foreign_key" in row_kinds else (None, None)
     parts = []
-    keyed = []
     for t in TABLES:
         if row_kinds:
             part = row_violations(star, t, row_kinds, parents, small)
             if part is not None:
                 parts.append(part)
         if key_kinds:
-            part = key_pairs(star, t, key_kinds)
-            if part is not None:
-                keyed.append(part)
-    if keyed:
-        parts.append(key_violations(reduce(DataFrame.unionByName, keyed)))
+            parts += key_violations(star, t, key_kinds)
     return _union(parts, star)
 
 
@@ -245,8 +235,8 @@ def declared_constraints() -> list[tuple[str, str, str]]:
 def all_violations(star: Star) -> DataFrame:
     """Every violation of every kind, as the five checks report them.
 
-    Each table is read twice: once for all row-level constraints and once
-    for all key-level ones.
+    Each table is read once for all row-level constraints and once, for one
+    column, per key.
     """
     return _collect(star, row_kinds=ROW_KINDS, key_kinds=KEY_KINDS)
 

@@ -10,11 +10,11 @@ levels instead:
    ``chunk`` consecutive ids. Within a group the previous row is a window
    ``lag``; a group holds at most ``chunk`` ids of one entity on one day.
 2. The first row of a group takes the last value of the entity's previous
-   non-empty group. That comes from one summary row per group, made by an
-   aggregate that combines map-side, and a window over those summary rows.
-   An entity has one summary row per day and id range it uses, far fewer
-   than its rows.
+   non-empty group. That comes from a window over the first and last rows of
+   the groups only. An entity has at most two such rows per day and id range
+   it uses, far fewer than its rows.
 
+Both levels read the same shuffled rows, so the input is computed once.
 Ranges follow the id order, so the two levels together give exactly the
 order (day, id, further columns).
 """
@@ -44,19 +44,13 @@ def previous_in_sequence(
     keys where such rows are identical.
     """
     grouped = rows.withColumn("__range", F.floor(F.col(order[0]) / F.lit(chunk)))
-    group = [entity, day, "__range"]
-    in_group = Window.partitionBy(*group).orderBy(*order)
-    level1 = grouped.withColumn("__prev_in_group", F.lag(value).over(in_group)).withColumn(
-        "__pos", F.row_number().over(in_group)
-    )
-    last_of_group = grouped.groupBy(*group).agg(F.max_by(F.col(value), F.struct(*order)).alias("__last"))
-    across = Window.partitionBy(entity).orderBy(day, "__range")
-    prev_group = last_of_group.select(*group, F.lag("__last").over(across).alias("__prev_group"))
-    return (
-        level1.join(prev_group, group, "inner")
-        .withColumn(
-            out,
-            F.when(F.col("__pos") == 1, F.col("__prev_group")).otherwise(F.col("__prev_in_group")),
-        )
-        .drop("__prev_in_group", "__pos", "__prev_group", "__range")
+    in_group = Window.partitionBy(entity, day, "__range").orderBy(*order)
+    placed = grouped.select(
+        "*",
+        F.lag(value).over(in_group).alias(out),
+        F.row_number().over(in_group).alias("__pos"),
+        F.lead(F.lit(True)).over(in_group).isNull().alias("__last"),
     )
+    across = Window.partitionBy(entity).orderBy(day, "__range", "__pos")
+    edges = placed.where((F.col("__pos") == 1) | F.col("__last")).withColumn(out, F.lag(value).over(across))
+    return placed.where(F.col("__pos") > 1).unionByName(edges.where(F.col("__pos") == 1)).drop("__range", "__pos", "__last")

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestar.operators import analyses, changes, enriched, fleet, kpis, quality, scorecards, spotchecks
-from hirestar.plans import load, report
+from hirestar.operators import analyses, changes, current, enriched, fleet, kpis, quality, scorecards, spotchecks
+from hirestar.plans import load, report, warehouse
 from hirestar.schema import TABLES, Star
 from hirestar.session import job_folder
 from hirestar.sources import catalog, layout, tables
@@ -289,6 +289,38 @@ def report_figures(spark: SparkSession, root: str) -> DataFrame:
     return report.write_report_figures(_star(spark, root), job_folder(spark, "report_figures", root))
 
 
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return current.customer_cohorts(_star(spark, root))
+
+
+def promo_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    return current.promo_effectiveness(_star(spark, root))
+
+
+def revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return current.revenue_restatement(_star(spark, root))
+
+
+def double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.double_bookings(_star(spark, root))
+
+
+def fleet_relocations(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.fleet_relocations(_star(spark, root))
+
+
+def unify_customers(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.unify_customers(_star(spark, root), job_folder(spark, "unified_customers", root))
+
+
+def forecast_branch_demand(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.branch_forecast(_star(spark, root), job_folder(spark, "branch_demand", root))
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.refresh_warehouse(_star(spark, root), job_folder(spark, "warehouse", root))
+
+
 def _stream_fact(spark: SparkSession, root: str) -> DataFrame:
     return streams.fact_stream(spark, table_path(root, "fact_rental"))
 

@@ -139,17 +139,22 @@ def load_star_quarantine(star: Star, target: str) -> DataFrame:
     loaded_base = tables.version_path(loaded_loc, version)
     quarantine_base = tables.version_path(quarantine_loc, version)
     loaded: dict[str, DataFrame] = {}
+    # Judged rows are kept here until both sides are written, so that each row is judged once.
+    staging = f"{target.rstrip('/')}/_judged-{version}"
     for t in TABLES:
         cols = [f.name for f in SCHEMAS[t].fields]
         df, key_flags = _key_flags(star.table(t), t)
         df, ref_flags = with_reference_flags(df, t, loaded, small)
         flags = key_flags + not_null_flags(t) + rule_flags(t) + ref_flags
-        marked = df.withColumn("broken", F.array_sort(F.filter(F.array(*flags), lambda x: x.isNotNull())))
+        marked = df.select(*cols, F.array_sort(F.filter(F.array(*flags), lambda x: x.isNotNull())).alias("broken"))
+        marked.write.mode("errorifexists").parquet(f"{staging}/{t}")
+        marked = spark.read.schema(marked.schema).parquet(f"{staging}/{t}")
         good = marked.where(F.size("broken") == 0).select(*cols)
         bad = marked.where(F.size("broken") > 0).select(*cols, "broken")
         good.write.mode("errorifexists").parquet(f"{loaded_base}/{t}")
         bad.write.mode("errorifexists").parquet(f"{quarantine_base}/{t}")
         loaded[t] = spark.read.parquet(f"{loaded_base}/{t}")
+    tables.discard(spark, staging)
     tables.commit(spark, quarantine_loc, version, list(TABLES))
     tables.commit(spark, loaded_loc, version, list(TABLES))
     counts = []
