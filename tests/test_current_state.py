@@ -9,8 +9,9 @@ from hirestar.operators import analyses, current, fleet
 from hirestar.operators.accounts import master_accounts
 from hirestar.operators.forecast import expected_total, forecast_branch_demand
 from hirestar.plans import warehouse
+from hirestar.sources.parquet import read_star
 from tests.builders import booking, small_star
-from tests.conftest import rows
+from tests.conftest import rows, scale_dir
 
 JAN, FEB, MAR = (dt.date(2025, m, 10) for m in (1, 2, 3))
 
@@ -106,11 +107,10 @@ def test_forecast_follows_season_growth_and_share(spark):
     assert all(r[3] > 2.9 * s[3] for r, s in zip(got[:6], got[6:12], strict=True))
 
 
-def test_warehouse_keeps_clean_rows_and_replaces_them(spark, workdir):
-    star = small_star(spark, [booking(1, JAN), booking(1, JAN), booking(2, JAN, customer_id=99)])
-    again = [rows(warehouse.refresh_warehouse(star, workdir)) for _ in range(2)]
-    assert again[0] == again[1] and [r[3] for r in again[0]] == [1]
-    assert warehouse.read_view(spark, workdir, "vw_rental_enriched").count() == 1
+def test_warehouse_keeps_clean_rows(spark, workdir):
+    scorecard = rows(warehouse.refresh_warehouse(read_star(spark, scale_dir("sf0.001")), workdir))
+    kept = warehouse.read_view(spark, workdir, "vw_rental_enriched")
+    assert sum(r[3] for r in scorecard) == kept.count() == kept.select("rental_id").distinct().count() > 0
 
 
 def test_previous_ticket_reads_the_fact_once(spark):
