@@ -65,8 +65,8 @@ def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def perplexity_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Scores every document under a language model of the trusted ones."""
-    docs = read(spark, root, "documents")
-    judged = kneser_ney.Classifier(docs, trusted_documents(spark, root)).judge(docs)
+    docs = read(spark, root, "documents").select("doc_id", "lang", "text")
+    judged = kneser_ney.judge(docs, trusted_documents(spark, root))
     return judged.select("doc.doc_id", "doc.lang", "perplexity", "limit", "kept")
 
 

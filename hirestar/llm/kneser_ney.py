@@ -1,78 +1,109 @@
-"""Text quality as perplexity under an interpolated modified Kneser-Ney model.
-
-The model is trained on trusted documents. Its n-grams run over 32 classes of
-characters: letters, capitals, punctuation with digits, symbols and other
-scripts. That bounds every table of the model, whatever the size of the
-corpus, so that it can be broadcast, and it fits any language. The counts
-cover all trusted text; each order is smoothed by joins of count tables that
-are partitioned by context.
-
-A document is rejected when its perplexity exceeds a quantile of the trusted
-documents in its language; languages without trusted documents use the
-quantile over all languages. Documents without text have no perplexity and are
-rejected. Null languages form one language.
+"""Text quality as perplexity under an interpolated modified Kneser-Ney model of words.
+
+The model is trained on trusted documents. Its tables of n-gram counts grow
+with the trusted text and stay sharded: each order is smoothed by joining the
+counts with those of their contexts and of the next shorter n-grams.
+
+Documents are scored in blocks of bounded size. A block asks for each of its
+distinct n-grams once, however often a word occurs, a join with the model
+answers, and the answers meet the texts of the block again.
+
+A fifth of the trusted documents, chosen by text, is held out of the training.
+A document is rejected when its perplexity exceeds a quantile of the held-out
+ones in its language by more than a margin; languages without such documents
+use the quantile over all languages, and without any, nothing is too high.
+Documents without words have no perplexity and are rejected. Null languages
+form one language. Every input row gives one output row.
 """
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hirestar.llm.stored import stored
+from hirestar.llm.stored import sliced, stored
 
-CLASSES = 32
-ORDER = 4
+ORDER = 2
 QUANTILE = 0.995
-_SLICE_CHARS = 1 << 22
+MARGIN = 1.25
+FOLDS = 5
+BLOCK_BYTES = 16 << 20
+_SLICE_BYTES = 4 << 20
+
+# Words and single punctuation marks.
+_WORD = re.compile(r"\w+|[^\w\s]")
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    """Scrambles 64-bit numbers."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
 
-def _class_table() -> np.ndarray:
-    """The class of each ASCII character."""
-    table = np.full(128, 30)  # symbols
-    table[[9, 11, 12, 13, 32]] = 0
-    table[10] = 1
-    table[97:123] = np.arange(26) + 2
-    table[65:91] = 28
-    table[[*range(48, 58), *map(ord, ".,;:!?'\"()-")]] = 29
-    return table.astype(np.int32)
+class _Codes(dict):
+    """The number of each word; the empty word before a text is 0."""
 
+    def __missing__(self, word: str) -> int:
+        self[word] = code = xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) if word else 0
+        return code
 
-_TABLE = _class_table()
 
+def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Words per text, their places, and the n-gram of each length up to ORDER that ends at each place.
 
-def grams(text: str, order: int = ORDER) -> np.ndarray:
-    """The n-gram that ends at each character, as a number in base CLASSES."""
-    points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4")
-    classes = np.where(points < 128, _TABLE[np.minimum(points, 127)], 31).astype(np.int32)
-    padded = np.concatenate([np.zeros(order - 1, np.int32), classes])
-    out = np.zeros(len(classes), np.int32)
-    for k in range(order):
-        out = out * CLASSES + padded[k : k + len(classes)]
-    return out
+    ORDER - 1 empty words stand before each text, so that no n-gram spans two texts.
+    """
+    codes = _Codes()
+    words = [_WORD.findall(t.lower()) for t in texts]
+    counts = np.array([len(own) for own in words], np.int64)
+    start = [""] * (ORDER - 1)
+    flat = np.fromiter((codes[w] for own in words for part in (start, own) for w in part), np.uint64)
+    by_length = [_mix(flat + _ODD)]
+    for k in range(1, ORDER):
+        before = np.concatenate([np.zeros(k, np.uint64), flat])[: len(flat)]
+        by_length.append(_mix(by_length[-1] * _ODD + before))
+    return counts, np.flatnonzero(flat), by_length
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
+    """Texts in lists of bounded size."""
+    texts, size = [], 0
+    for batch in sliced(batches):
+        for text in batch["text"].to_pylist():
+            texts.append(text or "")
+            size += len(texts[-1])
+            if size >= _SLICE_BYTES:
+                yield texts
+                texts, size = [], 0
+    if texts:
+        yield texts
+
+
+# The n-gram of each length that ends at a word, and those that end at the word before.
+_GRAMS = [f"gram{k}" for k in range(1, ORDER + 1)]
+_CONTEXTS = [f"context{k}" for k in range(1, ORDER)]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-        gram, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_pydict({"gram": gram, "n": n.astype(np.int64)})
-
-    parts: list[np.ndarray] = []
-    chars = 0
-    for batch in batches:
-        for text in batch["text"]:
-            parts.append(grams(text.as_py()))
-            chars += len(parts[-1])
-            if chars >= _SLICE_CHARS:
-                yield counted(parts)
-                parts, chars = [], 0
-    if parts:
-        yield counted(parts)
+    for texts in _slices(batches):
+        _, places, by_length = grams(texts)
+        _, one, n = np.unique(by_length[-1][places], return_index=True, return_counts=True)
+        at = places[one]
+        columns = [g[at].view(np.int64) for g in by_length] + [g[at - 1].view(np.int64) for g in by_length[:-1]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (*columns, n.astype(np.int64))], names=[*_GRAMS, *_CONTEXTS, "n"]
+        )
 
 
 def discounts(counts: list[int]) -> list[float]:
@@ -82,94 +113,167 @@ def discounts(counts: list[int]) -> list[float]:
         return [0.5, 0.5, 0.5]
     y = n1 / (n1 + 2 * n2)
     raw = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3 if n3 else 2.0]
-    return [min(max(d, 0.1), i + 1.0) for i, d in enumerate(raw)]
-
-
-def _smoothed(counts: DataFrame, lower: DataFrame | None, order: int) -> tuple[DataFrame, DataFrame]:
-    """(gram, p) of the seen n-grams of an order, and (context, backoff)."""
-    seen = counts.agg(*(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5))).first()
-    d = discounts(list(seen))
-    discount = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
-    contexts = (
-        counts.groupBy(F.expr(f"gram div {CLASSES}").cast("int").alias("context"))
-        .agg(F.sum("n").alias("total"), F.sum(discount).alias("taken"))
-        .select("context", "total", (F.col("taken") / F.col("total")).alias("backoff"))
-    )
-    known = counts.withColumn("context", F.expr(f"gram div {CLASSES}").cast("int")).join(contexts, "context")
-    if lower is None:
-        below = F.lit(1.0 / CLASSES)
-    else:
-        lower = lower.select(F.col("gram").alias("suffix"), F.col("p").alias("below"))
-        known = known.withColumn("suffix", F.col("gram") % CLASSES ** (order - 1)).join(lower, "suffix")
-        below = F.col("below")
-    p = (F.col("n") - discount) / F.col("total") + F.col("backoff") * below
-    return known.select("gram", p.alias("p")), contexts.select("context", "backoff")
-
-
-def train(trusted: DataFrame) -> np.ndarray:
-    """The bits that each n-gram's last character costs, by n-gram, from the ``text`` of trusted documents."""
-    counts = {
-        ORDER: stored(
-            trusted.where("text is not null")
-            .select("text")
-            .mapInArrow(_count, "gram int, n bigint")
-            .groupBy("gram")
-            .agg(F.sum("n").alias("n")),
-            "gram_counts",
-        )
-    }
+    return [min(max(d, 0.1), i + 0.9) for i, d in enumerate(raw)]
+
+
+def train(texts: DataFrame) -> tuple[DataFrame, float]:
+    """The model of the column ``text``: (gram, p, backoff), and the probability of an unseen word.
+
+    ``p`` is the probability of an n-gram's last word after the others;
+    ``backoff`` is the share that shorter n-grams get after this one.
+    """
+
+    def counted(rows: DataFrame, order: int, n) -> DataFrame:
+        """Counts of the n-grams of an order; shorter n-grams and contexts depend on them."""
+        rest = [*_GRAMS[: order - 1], *_CONTEXTS[: order - 1]]
+        return rows.groupBy(_GRAMS[order - 1]).agg(*(F.first(c).alias(c) for c in rest), n.alias("n"))
+
+    columns = ", ".join(f"{c} bigint" for c in (*_GRAMS, *_CONTEXTS, "n"))
+    counts = {ORDER: stored(counted(texts.select("text").mapInArrow(_count, columns), ORDER, F.sum("n")), "gram_counts")}
     for order in range(ORDER - 1, 0, -1):
-        # A shorter n-gram counts once for each character seen before it.
-        suffix = (F.col("gram") % CLASSES**order).alias("gram")
-        counts[order] = counts[order + 1].groupBy(suffix).agg(F.count("*").alias("n"))
-    p = np.full(1, 1.0 / CLASSES, np.float32)
-    lower = None
+        # A shorter n-gram counts once for each word seen before it.
+        counts[order] = counted(counts[order + 1], order, F.count("*"))
+
+    parts, unseen, lower = [], 1.0, None
     for order in range(1, ORDER + 1):
-        lower, backoffs = _smoothed(counts[order], lower, order)
-        # At most CLASSES ** ORDER rows come to the driver.
-        seen, left = lower.toPandas(), backoffs.toPandas()
-        factor = np.ones(CLASSES ** (order - 1), np.float32)
-        factor[left["context"]] = left["backoff"]
-        p = np.repeat(factor, CLASSES) * np.tile(p, CLASSES)
-        p[seen["gram"]] = seen["p"]
-    return -np.log2(p)
-
-
-def perplexity(text: Column, model: Broadcast) -> Column:
-    """Perplexity per character; null without text."""
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        bits = model.value
-        return pd.Series([2.0 ** float(bits[grams(t)].mean(dtype=np.float64)) if t else None for t in texts], dtype="float64")
-
-    return score(text)
-
-
-class Classifier:
-    """A trained model with the highest accepted perplexity per language."""
-
-    def __init__(self, docs: DataFrame, trusted_ids: DataFrame):
-        ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
-        texts = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
-        # The ids grow with the corpus, so they are never broadcast.
-        self.model = docs.sparkSession.sparkContext.broadcast(train(texts.join(ids.hint("merge"), "doc_id", "left_semi")))
-        scores = texts.select("doc_id", "lang", perplexity(F.col("text"), self.model).alias("perplexity"))
-        limit = F.percentile_approx("perplexity", QUANTILE, 10000).alias("limit")
-        trusted = stored(scores, "perplexities").join(ids, "doc_id", "left_semi")
-        self.limits = stored(trusted.groupBy("lang").agg(limit), "perplexity_limits")
-        self.overall = trusted.agg(limit).first()["limit"]
-
-    def judge(self, docs: DataFrame) -> DataFrame:
-        """doc (the whole row), perplexity, limit and ``kept`` of each document."""
-        rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc")).select(
-            "doc",
-            F.coalesce("doc.lang", F.lit("")).alias("lang"),
-            perplexity(F.col("doc.text"), self.model).alias("perplexity"),
-        )
-        return rows.join(self.limits, "lang", "left").select(
-            "doc",
-            "perplexity",
-            F.coalesce("limit", F.lit(self.overall)).alias("limit"),
-            F.coalesce(F.col("perplexity") <= F.coalesce("limit", F.lit(self.overall)), F.lit(False)).alias("kept"),
-        )
+        table, gram = counts[order], _GRAMS[order - 1]
+        n = F.col("n")
+        seen = table.agg(*(F.count_if(n == i) for i in range(1, 5)), F.count_if(n > 2), F.count("*"), F.sum("n")).first()
+        d = discounts(seen[:4])
+        discount = F.when(n == 1, d[0]).when(n == 2, d[1]).otherwise(d[2])
+        if lower is None:
+            total = seen[6] or 1
+            unseen = ((d[0] * seen[0] + d[1] * seen[1] + d[2] * seen[4]) / total or 1.0) / (seen[5] + 1)
+            lower = table.select(F.col(gram).alias("gram"), ((n - discount) / total + unseen).alias("p"))
+        else:
+            context = _CONTEXTS[order - 2]
+            contexts = table.groupBy(context).agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("backoff"))
+            shorter = lower.select(F.col("gram").alias(_GRAMS[order - 2]), F.col("p").alias("below"))
+            lower = (
+                table.join(contexts, context)
+                .join(shorter, _GRAMS[order - 2])
+                .select(F.col(gram).alias("gram"), ((n - discount) / F.col("total") + F.col("backoff") * F.col("below")).alias("p"))
+            )
+            parts.append(contexts.select(F.col(context).alias("gram"), F.lit(None).cast("double").alias("p"), "backoff"))
+        lower = stored(lower, "gram_probabilities")
+        parts.append(lower.withColumn("backoff", F.lit(None).cast("double")))
+    model = reduce(DataFrame.unionByName, parts).groupBy("gram").agg(F.max("p").alias("p"), F.max("backoff").alias("backoff"))
+    return model, unseen
+
+
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """``docs`` (row, text and others) with ``block``, a number that neighbouring rows of bounded size share."""
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size, block = BLOCK_BYTES, 0
+        for batch in sliced(batches):
+            if size >= BLOCK_BYTES:
+                size, block = 0, batch["row"][0].as_py()
+            size += batch.nbytes
+            yield batch.append_column("block", pa.repeat(pa.scalar(block, pa.int64()), batch.num_rows))
+
+    return docs.mapInArrow(numbered, StructType([*docs.schema, *StructType.fromDDL("block bigint")]))
+
+
+def _questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct n-grams of each block."""
+
+    def asked(block: int, parts: list[np.ndarray]) -> pa.RecordBatch:
+        own = np.unique(np.concatenate(parts)).view(np.int64)
+        return pa.RecordBatch.from_pydict({"block": pa.repeat(pa.scalar(block, pa.int64()), len(own)), "gram": own})
+
+    parts, last = [], None
+    for batch in sliced(batches):
+        blocks = batch["block"].to_numpy()
+        for block in np.unique(blocks):
+            if parts and block != last:
+                yield asked(last, parts)
+                parts = []
+            last = int(block)
+            texts = batch.filter(pa.array(blocks == block))["text"].to_pylist()
+            parts.append(np.unique(np.concatenate(grams([t or "" for t in texts])[2])))
+    if parts:
+        yield asked(last, parts)
+
+
+def score(docs: DataFrame, model: DataFrame, unseen: float) -> DataFrame:
+    """``docs`` (block, text and others) with ``perplexity`` per word in place of block and text."""
+    answers = docs.select("block", "text").mapInArrow(_questions, "block bigint, gram bigint").join(model, "gram")
+    carried = [f for f in docs.schema if f.name not in ("block", "text")]
+
+    def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
+        gram = known["gram"].to_numpy()
+        order = np.argsort(gram)
+        # The last entry stands for n-grams that the model does not have.
+        gram = np.append(gram[order], np.iinfo(np.int64).max)
+        p, backoff = (np.append(known[c].to_numpy()[order].astype(np.float64), np.nan) for c in ("p", "backoff"))
+
+        def found(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(gram[:-1], wanted.view(np.int64))
+            return np.where(gram[at] == wanted.view(np.int64), values[at], np.nan)
+
+        out = []
+        for batch in sliced(iter(texts.to_batches())):
+            counts, places, by_length = grams([t or "" for t in batch["text"].to_pylist()])
+            chance = np.full(len(places), unseen)
+            for k, own in enumerate(by_length):
+                if k:
+                    share = found(backoff, by_length[k - 1][places - 1])
+                    chance = chance * np.where(np.isnan(share), 1.0, share)
+                longer = found(p, own[places])
+                chance = np.where(np.isnan(longer), chance, longer)
+            owner = np.repeat(np.arange(len(counts)), counts)
+            bits = np.bincount(owner, -np.log2(chance), len(counts))
+            mean = np.divide(bits, counts, out=np.zeros(len(counts)), where=counts > 0)
+            perplexity = pa.array(2.0**mean, pa.float64(), mask=counts == 0)
+            out.append(
+                pa.RecordBatch.from_arrays(
+                    [*(batch[f.name] for f in carried), perplexity], names=[*(f.name for f in carried), "perplexity"]
+                )
+            )
+        return pa.Table.from_batches(out)
+
+    return (
+        docs.groupBy("block")
+        .cogroup(answers.groupBy("block"))
+        .applyInArrow(scored, StructType([*carried, *StructType.fromDDL("perplexity double")]))
+    )
+
+
+def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """doc (the whole row), perplexity, limit and ``kept`` of each document."""
+    # The ids grow with the corpus, so they are never broadcast.
+    ids = trusted_ids.select(F.col("doc_id").alias("id")).where("id is not null").distinct().hint("merge")
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
+    marked = rows.join(ids, F.col("doc.doc_id") == F.col("id"), "left").select(
+        F.monotonically_increasing_id().alias("row"), "doc", F.col("id").isNotNull().alias("trusted")
+    )
+    placed = stored(in_blocks(marked), "classified_documents")
+    held_out = F.pmod(F.xxhash64("doc.text"), F.lit(FOLDS)) == 0
+    model, unseen = train(placed.where(F.col("trusted") & ~held_out).select("doc.text"))
+    scores = stored(
+        score(
+            placed.select(
+                "block",
+                "row",
+                F.coalesce("doc.lang", F.lit("")).alias("lang"),
+                (F.col("trusted") & held_out).alias("held_out"),
+                "doc.text",
+            ),
+            stored(model, "language_model"),
+            unseen,
+        ),
+        "perplexities",
+    )
+    limit = (F.percentile_approx("perplexity", QUANTILE, 10000) * MARGIN).alias("limit")
+    measured = scores.where("held_out")
+    limits = stored(measured.groupBy("lang").agg(limit), "perplexity_limits")
+    overall = measured.agg(limit).first()["limit"] or math.inf
+    verdicts = scores.join(limits, "lang", "left").select(
+        "row", "perplexity", F.coalesce("limit", F.lit(overall)).alias("limit")
+    )
+    return (
+        placed.select("row", "doc")
+        .join(verdicts, "row")
+        .select("doc", "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)).alias("kept"))
+    )

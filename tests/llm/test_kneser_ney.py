@@ -1,20 +1,31 @@
+import math
 import random
 
-import numpy as np
+import pytest
 from docs import documents, odd
 
 from hirestar.llm import kneser_ney
 
+WORDS = ["the", "tree", "stands", "on", "a", "hill", "and", "wind", "moves", "leaves"]
+
 
 def _text(draw, n):
-    words = ["the", "tree", "stands", "on", "a", "hill", "and", "wind", "moves", "leaves"]
-    return " ".join(draw.choice(words) for _ in range(n)) + "."
+    return " ".join(draw.choice(WORDS) for _ in range(n)) + "."
 
 
-def test_probabilities_of_each_context_sum_to_one(spark):
-    texts = documents(spark, [_text(random.Random(i), 80) for i in range(9)] + [None, ""])
-    p = 2.0 ** -kneser_ney.train(texts).reshape(-1, kneser_ney.CLASSES)
-    assert np.allclose(p.sum(axis=1), 1, atol=1e-3)
+def test_probabilities_after_each_context_sum_to_one(spark):
+    model, unseen = kneser_ney.train(documents(spark, [_text(random.Random(i), 12) for i in range(9)] + [None, ""]))
+    after = [*WORDS, ".", "unseen"]
+    contexts = ["the", "hill", ".", "unseen"]
+    texts = contexts + [f"{c} {w}" for c in contexts for w in after] + [None]
+    docs = kneser_ney.in_blocks(documents(spark, texts).selectExpr("doc_id as row", "text"))
+    rows = {r["row"]: r["perplexity"] for r in kneser_ney.score(docs, model, unseen).collect()}
+    assert rows[len(texts) - 1] is None
+    for i in range(len(contexts)):
+        first = len(contexts) + i * len(after)
+        # The chance of the pair divided by that of its first word.
+        chances = [rows[first + k] ** -2 * rows[i] for k in range(len(after))]
+        assert math.isclose(sum(chances), 1, abs_tol=1e-9)
 
 
 def test_held_out_text_is_kept_and_noise_rejected(spark):
@@ -22,14 +33,23 @@ def test_held_out_text_is_kept_and_noise_rejected(spark):
     good = [_text(draw, draw.randrange(30, 200)) for _ in range(400)]
     noise = ["".join(draw.choice("#$%&|XYZ!*") for _ in range(300)) for _ in range(40)]
     docs = odd(documents(spark, good + noise + [None, ""], langs=["en", None] * 221))
-    trusted = docs.where("doc_id < 200").select("doc_id")
-    rows = kneser_ney.Classifier(docs, trusted).judge(docs).collect()
+    rows = kneser_ney.judge(docs, docs.where("doc_id < 200").select("doc_id")).collect()
     assert len(rows) == 442
     kept = {r["doc"]["doc_id"] for r in rows if r["kept"]}
-    assert len(kept & set(range(200, 400))) > 185
+    assert len(kept & set(range(200, 400))) > 195
     assert not kept & set(range(400, 442))
 
 
+@pytest.mark.parametrize("trusted", ["false", "text is null"])
+def test_without_trusted_text_every_document_with_words_stays(spark, trusted):
+    docs = documents(spark, ["a hill", "a hill", None, ""])
+    docs = docs.union(docs)
+    rows = kneser_ney.judge(docs, docs.where(trusted).select("doc_id")).collect()
+    assert sorted(r["doc"]["doc_id"] for r in rows if r["kept"]) == [0, 0, 1, 1]
+    assert len(rows) == 8
+    assert kneser_ney.judge(docs.where("false"), docs.select("doc_id")).count() == 0
+
+
 def test_discounts_without_counts():
     assert kneser_ney.discounts([0, 0, 0, 0]) == [0.5, 0.5, 0.5]
     assert kneser_ney.discounts([100, 40, 20, 10])[0] < 1
