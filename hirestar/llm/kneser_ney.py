@@ -19,18 +19,17 @@ form one language. Every input row gives one output row.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirestar.llm.stored import sliced, stored
+from hirestar.llm.suffix_index import Hashes
 
 ORDER = 2
 QUANTILE = 0.995
@@ -39,8 +38,12 @@ FOLDS = 5
 BLOCK_BYTES = 16 << 20
 _SLICE_BYTES = 4 << 20
 
-# Words and single punctuation marks.
-_WORD = re.compile(r"\w+|[^\w\s]")
+# Stands before each text; no UTF-8 text holds this byte.
+_START = b"\xff"
+# Words are runs of letters, digits and other scripts (1); each punctuation mark is a word too (2).
+_KIND = np.array(
+    [0 if c <= 32 or c == 127 else 1 if c < 255 and (c >= 128 or chr(c).isalnum()) else 2 for c in range(256)], np.uint8
+)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,12 +54,14 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _Codes(dict):
-    """The number of each word; the empty word before a text is 0."""
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array starts."""
+    return np.flatnonzero(np.concatenate([np.ones(min(len(ordered), 1), bool), ordered[1:] != ordered[:-1]]))
 
-    def __missing__(self, word: str) -> int:
-        self[word] = code = xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) if word else 0
-        return code
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[_firsts(ordered)]
 
 
 def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -64,16 +69,20 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
 
     ORDER - 1 empty words stand before each text, so that no n-gram spans two texts.
     """
-    codes = _Codes()
-    words = [_WORD.findall(t.lower()) for t in texts]
-    counts = np.array([len(own) for own in words], np.int64)
-    start = [""] * (ORDER - 1)
-    flat = np.fromiter((codes[w] for own in words for part in (start, own) for w in part), np.uint64)
+    data = b"".join(_START * (ORDER - 1) + t.lower().encode("utf-8", "replace") for t in texts)
+    kind = np.concatenate([[0], _KIND[np.frombuffer(data, np.uint8)], [0]])
+    own, word = kind[1:-1], kind == 1
+    first = np.flatnonzero((own == 2) | (word[1:-1] & ~word[:-2]))
+    end = np.flatnonzero((own == 2) | (word[1:-1] & ~word[2:])) + 1
+    empty = np.frombuffer(data, np.uint8)[first] == 255
+    flat = np.where(empty, np.uint64(0), Hashes(data).of(first, end))
+    places = np.flatnonzero(~empty)
+    text = (np.cumsum(empty)[places] - 1) // (ORDER - 1)
     by_length = [_mix(flat + _ODD)]
     for k in range(1, ORDER):
         before = np.concatenate([np.zeros(k, np.uint64), flat])[: len(flat)]
         by_length.append(_mix(by_length[-1] * _ODD + before))
-    return counts, np.flatnonzero(flat), by_length
+    return np.bincount(text, minlength=len(texts)), places, by_length
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
@@ -98,8 +107,9 @@ _CONTEXTS = [f"context{k}" for k in range(1, ORDER)]
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in _slices(batches):
         _, places, by_length = grams(texts)
-        _, one, n = np.unique(by_length[-1][places], return_index=True, return_counts=True)
-        at = places[one]
+        order = np.argsort(by_length[-1][places])
+        first = _firsts(by_length[-1][places][order])
+        at, n = places[order[first]], np.diff(np.append(first, len(order)))
         columns = [g[at].view(np.int64) for g in by_length] + [g[at - 1].view(np.int64) for g in by_length[:-1]]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c) for c in (*columns, n.astype(np.int64))], names=[*_GRAMS, *_CONTEXTS, "n"]
@@ -179,7 +189,7 @@ def _questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct n-grams of each block."""
 
     def asked(block: int, parts: list[np.ndarray]) -> pa.RecordBatch:
-        own = np.unique(np.concatenate(parts)).view(np.int64)
+        own = _distinct(np.concatenate(parts)).view(np.int64)
         return pa.RecordBatch.from_pydict({"block": pa.repeat(pa.scalar(block, pa.int64()), len(own)), "gram": own})
 
     parts, last = [], None
@@ -191,7 +201,7 @@ def _questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parts = []
             last = int(block)
             texts = batch.filter(pa.array(blocks == block))["text"].to_pylist()
-            parts.append(np.unique(np.concatenate(grams([t or "" for t in texts])[2])))
+            parts.append(_distinct(np.concatenate([_distinct(g) for g in grams([t or "" for t in texts])[2]])))
     if parts:
         yield asked(last, parts)
 
@@ -208,20 +218,28 @@ def score(docs: DataFrame, model: DataFrame, unseen: float) -> DataFrame:
         gram = np.append(gram[order], np.iinfo(np.int64).max)
         p, backoff = (np.append(known[c].to_numpy()[order].astype(np.float64), np.nan) for c in ("p", "backoff"))
 
-        def found(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(gram[:-1], wanted.view(np.int64))
-            return np.where(gram[at] == wanted.view(np.int64), values[at], np.nan)
+        def find(wanted: np.ndarray) -> np.ndarray:
+            # Sorted questions read the table in order.
+            wanted = wanted.view(np.int64)
+            order = np.argsort(wanted)
+            wanted = wanted[order]
+            at = np.searchsorted(gram[:-1], wanted)
+            found = np.empty(len(at), np.int64)
+            found[order] = np.where(gram[at] == wanted, at, len(gram) - 1)
+            return found
 
         out = []
         for batch in sliced(iter(texts.to_batches())):
             counts, places, by_length = grams([t or "" for t in batch["text"].to_pylist()])
             chance = np.full(len(places), unseen)
-            for k, own in enumerate(by_length):
-                if k:
-                    share = found(backoff, by_length[k - 1][places - 1])
+            before = None
+            for at in map(find, by_length):
+                if before is not None:
+                    share = backoff[before[places - 1]]
                     chance = chance * np.where(np.isnan(share), 1.0, share)
-                longer = found(p, own[places])
+                longer = p[at[places]]
                 chance = np.where(np.isnan(longer), chance, longer)
+                before = at
             owner = np.repeat(np.arange(len(counts)), counts)
             bits = np.bincount(owner, -np.log2(chance), len(counts))
             mean = np.divide(bits, counts, out=np.zeros(len(counts)), where=counts > 0)
