@@ -1,12 +1,12 @@
 """Text quality as perplexity under an interpolated modified Kneser-Ney model of words.
 
 The model is trained on trusted documents. Its tables of n-gram counts grow
-with the trusted text and stay sharded: each order is smoothed by joining the
-counts with those of their contexts and of the next shorter n-grams.
+with the trusted text and stay sharded.
 
 Documents are scored in blocks of bounded size. A block asks for each of its
-distinct n-grams once, however often a word occurs, a join with the model
-answers, and the answers meet the texts of the block again.
+distinct n-grams once, however often a word occurs, and a join gives their
+counts. From these and the counts of their contexts follow the discounted
+probabilities, mixed with those of the shorter n-grams.
 
 A fifth of the trusted documents, chosen by text, is held out of the training.
 A document is rejected when its perplexity exceeds a quantile of the held-out
@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -126,49 +127,52 @@ def discounts(counts: list[int]) -> list[float]:
     return [min(max(d, 0.1), i + 0.9) for i, d in enumerate(raw)]
 
 
-def train(texts: DataFrame) -> tuple[DataFrame, float]:
-    """The model of the column ``text``: (gram, p, backoff), and the probability of an unseen word.
+class Model(NamedTuple):
+    """Counts (gram, n, total, backoff), the discounts of each order, all words, and the chance of an unseen one.
 
-    ``p`` is the probability of an n-gram's last word after the others;
-    ``backoff`` is the share that shorter n-grams get after this one.
+    ``total`` and ``backoff`` belong to an n-gram as a context: what follows
+    it, and the share of this that shorter n-grams get.
     """
 
-    def counted(rows: DataFrame, order: int, n) -> DataFrame:
-        """Counts of the n-grams of an order; shorter n-grams and contexts depend on them."""
-        rest = [*_GRAMS[: order - 1], *_CONTEXTS[: order - 1]]
-        return rows.groupBy(_GRAMS[order - 1]).agg(*(F.first(c).alias(c) for c in rest), n.alias("n"))
+    counts: DataFrame
+    discounts: list[list[float]]
+    words: int
+    unseen: float
+
 
+def train(texts: DataFrame) -> Model:
+    """The model of the column ``text``."""
     columns = ", ".join(f"{c} bigint" for c in (*_GRAMS, *_CONTEXTS, "n"))
-    counts = {ORDER: stored(counted(texts.select("text").mapInArrow(_count, columns), ORDER, F.sum("n")), "gram_counts")}
-    for order in range(ORDER - 1, 0, -1):
+    rows, n = texts.select("text").mapInArrow(_count, columns), F.sum("n")
+    by_order, parts, taken = [], [], []
+    for order in range(ORDER, 0, -1):
+        # Shorter n-grams and contexts depend on the n-gram.
+        rest = [*_GRAMS[: order - 1], *_CONTEXTS[: order - 1]]
+        rows = rows.groupBy(_GRAMS[order - 1]).agg(*(F.first(c).alias(c) for c in rest), n.alias("n"))
+        rows = stored(rows, "gram_counts") if order == ORDER else rows
         # A shorter n-gram counts once for each word seen before it.
-        counts[order] = counted(counts[order + 1], order, F.count("*"))
-
-    parts, unseen, lower = [], 1.0, None
-    for order in range(1, ORDER + 1):
-        table, gram = counts[order], _GRAMS[order - 1]
-        n = F.col("n")
-        seen = table.agg(*(F.count_if(n == i) for i in range(1, 5)), F.count_if(n > 2), F.count("*"), F.sum("n")).first()
+        n = F.count("*")
+        found = F.col("n")
+        seen = rows.agg(*(F.count_if(found == i) for i in range(1, 5)), F.count_if(found > 2), F.count("*"), F.sum("n")).first()
         d = discounts(seen[:4])
-        discount = F.when(n == 1, d[0]).when(n == 2, d[1]).otherwise(d[2])
-        if lower is None:
-            total = seen[6] or 1
-            unseen = ((d[0] * seen[0] + d[1] * seen[1] + d[2] * seen[4]) / total or 1.0) / (seen[5] + 1)
-            lower = table.select(F.col(gram).alias("gram"), ((n - discount) / total + unseen).alias("p"))
-        else:
-            context = _CONTEXTS[order - 2]
-            contexts = table.groupBy(context).agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("backoff"))
-            shorter = lower.select(F.col("gram").alias(_GRAMS[order - 2]), F.col("p").alias("below"))
-            lower = (
-                table.join(contexts, context)
-                .join(shorter, _GRAMS[order - 2])
-                .select(F.col(gram).alias("gram"), ((n - discount) / F.col("total") + F.col("backoff") * F.col("below")).alias("p"))
+        by_order.insert(0, d)
+        parts.append(rows.selectExpr(f"{_GRAMS[order - 1]} as gram", "n", "null as total", "null as backoff"))
+        if order > 1:
+            discount = F.when(found == 1, d[0]).when(found == 2, d[1]).otherwise(d[2])
+            contexts = rows.groupBy(F.col(_CONTEXTS[order - 2]).alias("gram")).agg(
+                F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("backoff")
             )
-            parts.append(contexts.select(F.col(context).alias("gram"), F.lit(None).cast("double").alias("p"), "backoff"))
-        lower = stored(lower, "gram_probabilities")
-        parts.append(lower.withColumn("backoff", F.lit(None).cast("double")))
-    model = reduce(DataFrame.unionByName, parts).groupBy("gram").agg(F.max("p").alias("p"), F.max("backoff").alias("backoff"))
-    return model, unseen
+            taken.append(contexts.select("gram", F.lit(0).alias("n"), "total", "backoff"))
+    words = seen[6] or 1
+    left = (d[0] * seen[0] + d[1] * seen[1] + d[2] * seen[4]) / words or 1.0
+    # The longest n-grams are no contexts.
+    shorter = reduce(DataFrame.unionByName, parts[1:] + taken).groupBy("gram").agg(
+        *(F.max(c).alias(c) for c in ("n", "total", "backoff"))
+    )
+    counts = parts[0].unionByName(shorter).select(
+        "gram", "n", F.coalesce("total", F.lit(1)).alias("total"), F.coalesce("backoff", F.lit(1.0)).alias("backoff")
+    )
+    return Model(counts, by_order, words, left / (seen[5] + 1))
 
 
 def in_blocks(docs: DataFrame) -> DataFrame:
@@ -206,9 +210,11 @@ def _questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield asked(last, parts)
 
 
-def score(docs: DataFrame, model: DataFrame, unseen: float) -> DataFrame:
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` (block, text and others) with ``perplexity`` per word in place of block and text."""
-    answers = docs.select("block", "text").mapInArrow(_questions, "block bigint, gram bigint").join(model, "gram")
+    answers = docs.select("block", "text").mapInArrow(_questions, "block bigint, gram bigint").join(model.counts, "gram")
+    words, unseen = model.words, model.unseen
+    discount = [np.array([0.0, *d]) for d in model.discounts]
     carried = [f for f in docs.schema if f.name not in ("block", "text")]
 
     def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
@@ -216,7 +222,7 @@ def score(docs: DataFrame, model: DataFrame, unseen: float) -> DataFrame:
         order = np.argsort(gram)
         # The last entry stands for n-grams that the model does not have.
         gram = np.append(gram[order], np.iinfo(np.int64).max)
-        p, backoff = (np.append(known[c].to_numpy()[order].astype(np.float64), np.nan) for c in ("p", "backoff"))
+        n, total, backoff = (np.append(known[c].to_numpy()[order], x) for c, x in (("n", 0), ("total", 1), ("backoff", 1)))
 
         def find(wanted: np.ndarray) -> np.ndarray:
             # Sorted questions read the table in order.
@@ -231,14 +237,15 @@ def score(docs: DataFrame, model: DataFrame, unseen: float) -> DataFrame:
         out = []
         for batch in sliced(iter(texts.to_batches())):
             counts, places, by_length = grams([t or "" for t in batch["text"].to_pylist()])
-            chance = np.full(len(places), unseen)
-            before = None
-            for at in map(find, by_length):
-                if before is not None:
-                    share = backoff[before[places - 1]]
-                    chance = chance * np.where(np.isnan(share), 1.0, share)
-                longer = p[at[places]]
-                chance = np.where(np.isnan(longer), chance, longer)
+            chance, before = unseen, None
+            for at, d in zip(map(find, by_length), discount, strict=True):
+                own = n[at[places]]
+                own = own - d[np.minimum(own, 3)]
+                if before is None:
+                    chance = own / words + chance
+                else:
+                    context = before[places - 1]
+                    chance = own / total[context] + backoff[context] * chance
                 before = at
             owner = np.repeat(np.arange(len(counts)), counts)
             bits = np.bincount(owner, -np.log2(chance), len(counts))
@@ -268,7 +275,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     )
     placed = stored(in_blocks(marked), "classified_documents")
     held_out = F.pmod(F.xxhash64("doc.text"), F.lit(FOLDS)) == 0
-    model, unseen = train(placed.where(F.col("trusted") & ~held_out).select("doc.text"))
+    model = train(placed.where(F.col("trusted") & ~held_out).select("doc.text"))
     scores = stored(
         score(
             placed.select(
@@ -278,8 +285,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
                 (F.col("trusted") & held_out).alias("held_out"),
                 "doc.text",
             ),
-            stored(model, "language_model"),
-            unseen,
+            model,
         ),
         "perplexities",
     )

@@ -14,12 +14,12 @@ def _text(draw, n):
 
 
 def test_probabilities_after_each_context_sum_to_one(spark):
-    model, unseen = kneser_ney.train(documents(spark, [_text(random.Random(i), 12) for i in range(9)] + [None, ""]))
+    model = kneser_ney.train(documents(spark, [_text(random.Random(i), 12) for i in range(9)] + [None, ""]))
     after = [*WORDS, ".", "unseen"]
     contexts = ["the", "hill", ".", "unseen"]
     texts = contexts + [f"{c} {w}" for c in contexts for w in after] + [None]
     docs = kneser_ney.in_blocks(documents(spark, texts).selectExpr("doc_id as row", "text"))
-    rows = {r["row"]: r["perplexity"] for r in kneser_ney.score(docs, model, unseen).collect()}
+    rows = {r["row"]: r["perplexity"] for r in kneser_ney.score(docs, model).collect()}
     assert rows[len(texts) - 1] is None
     for i in range(len(contexts)):
         first = len(contexts) + i * len(after)
