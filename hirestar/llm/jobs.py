@@ -73,7 +73,7 @@ def perplexity_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Removes multi-line passages that occur in several places from every document."""
     cleaned = line_chunks.drop_repeated_chunks(read(spark, root, "documents"))
-    return cleaned.select("doc.doc_id", "n_chunks", "n_removed", F.length("text").alias("n_chars_left"), "text")
+    return cleaned.select("doc.doc_id", "n_lines", "n_removed", F.length("text").alias("n_chars_left"), "text")
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
