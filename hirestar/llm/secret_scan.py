@@ -3,7 +3,8 @@
 A BPE vocabulary spends few tokens on words and many on random characters. A
 long run of key characters with few characters per token is therefore
 reported, unless it has the form of a digest, a UUID or a plain number, which
-are random but public.
+are random but public. Words next to a secret, as in a URL, do not hide it: where
+the run as a whole passes, its parts between separators are judged too.
 
 Positions count code points from 0; ends are exclusive. Null texts count as
 empty. Every input row gives one output row.
@@ -11,8 +12,10 @@ empty. Every input row gives one output row.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow as pa
@@ -38,7 +41,16 @@ _PUBLIC = re.compile(
     re.IGNORECASE,
 )
 
+# The same inside a longer run.
+_PUBLIC_PART = re.compile(
+    r"(?<![A-Z0-9])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9]{20,}"
+    r"|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})(?![A-Z0-9])",
+    re.IGNORECASE,
+)
+_PART = re.compile(r"[A-Za-z0-9]+")
+
 MIN_ASSIGNED = 12
+MIN_RANDOM = 20
 MAX_CHARS_PER_TOKEN = 1.9
 
 Span = tuple[int, int, int]
@@ -52,15 +64,54 @@ def format_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def _densest(scores: list[float]) -> list[tuple[int, int]]:
+    """(first, last) of the disjoint stretches with the largest positive sums (Ruzzo and Tompa)."""
+    found: list[tuple[int, int, float, float]] = []  # with the sums before and up to the end
+    total = 0.0
+    for i, score in enumerate(scores):
+        before, total = total, total + score
+        if score <= 0:
+            continue
+        first = i
+        while True:
+            k = next((k for k in range(len(found) - 1, -1, -1) if found[k][2] < before), None)
+            if k is None or found[k][3] >= total:
+                break
+            first, before = found[k][0], found[k][2]
+            del found[k:]
+        found.append((first, i, before, total))
+    return [(first, last) for first, last, _, _ in found]
+
+
 def random_spans(text: str, count_tokens, known: list[Span]) -> list[Span]:
     """(start, kind, end) of random strings that touch no span of ``known``."""
+
+    def excess(start: int, end: int) -> float:
+        """Positive for strings with too few characters per token."""
+        return MAX_CHARS_PER_TOKEN * count_tokens(text[start:end]) - (end - start)
+
+    def is_random(start: int, end: int) -> bool:
+        return end - start >= MIN_RANDOM and not _PUBLIC.fullmatch(text, start, end) and excess(start, end) > 0
+
     found = []
     for m in _RUN.finditer(text):
-        run, start, end = m[0], m.start(), m.end()
-        if _PUBLIC.fullmatch(run) or any(a < end and start < b for a, _, b in known):
-            continue
-        if len(run) < MAX_CHARS_PER_TOKEN * count_tokens(run):
+        start, end = m.span()
+        touched = [(a, b) for a, _, b in known if a < end and start < b]
+        if not touched and is_random(start, end):
             found.append((start, 3, end))
+            continue
+        touched += [p.span() for p in _PUBLIC_PART.finditer(text, start, end)]
+        parts = [p.span() for p in _PART.finditer(text, start, end)]
+        if len(parts) < 2:
+            continue
+        # No stretch of parts reaches across what is known or public.
+        scores = [-math.inf if any(a < y and x < b for a, b in touched) else excess(x, y) for x, y in parts]
+        for open_, group in groupby(range(len(parts)), lambda i: scores[i] > -math.inf):
+            own = list(group) if open_ else []
+            for first, last in _densest([scores[i] for i in own]):
+                stretch = [parts[i] for i in own[first : last + 1]]
+                whole = (stretch[0][0], stretch[-1][1])
+                found += [(x, 3, y) for x, y in ([whole] if is_random(*whole) else stretch) if is_random(x, y)]
     return found
 
 
