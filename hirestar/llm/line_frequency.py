@@ -3,7 +3,8 @@
 Menus, notices and licence lines recur on many pages of a host. Lines are
 normalised (white space and case) and hashed, and the distinct documents of
 each host are counted per line; exact copies of a document count once. Lines
-in more than a share of the host's documents are removed. A document is
+in more than a share of the host's documents are removed, and so are lines in
+more than a fixed number of them, however large the host is. A document is
 rejected when this leaves less than half of its words.
 
 Null texts have no words; null sources form one host. Every input row gives
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from hirestar.llm.stored import sliced, stored
 
 MAX_SHARE = 0.05
+MAX_DOCUMENTS = 100
 MIN_DOCUMENTS = 10
 MIN_WORDS = 50
 MIN_WORDS_LEFT = 0.5
@@ -86,7 +88,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def common_lines(profiles: DataFrame) -> DataFrame:
-    """(host, hash) of the lines in more than the allowed share of a host's distinct documents."""
+    """(host, hash) of the lines in more distinct documents of a host than the share or the number allows."""
     once = profiles.dropDuplicates(["host", "text_hash"])
     hosts = once.groupBy("host").agg(F.count("*").alias("host_documents"))
     return (
@@ -95,7 +97,7 @@ def common_lines(profiles: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") >= MIN_DOCUMENTS)
         .join(hosts, "host")
-        .where(F.col("documents") > MAX_SHARE * F.col("host_documents"))
+        .where((F.col("documents") > MAX_SHARE * F.col("host_documents")) | (F.col("documents") > MAX_DOCUMENTS))
         .select("host", "hash")
     )
 

@@ -45,6 +45,15 @@ def test_shared_lines_reject_depleted_documents_only(spark):
     assert got[60]["common"] == [0] and got[60]["n_common_words"] == 90
 
 
+def test_a_large_host_does_not_raise_the_limit(spark):
+    notice = " ".join(f"all rights {j}" for j in range(30))
+    rare = " ".join(f"rare words {j}" for j in range(30))
+    texts = [f"{notice}\nlast {i}" for i in range(120)] + [f"{rare}\nlast {i}" for i in range(90)]
+    texts += [f"page {i}" for i in range(3000)]
+    got = {r["doc_id"]: r for r in line_frequency.judge_documents(documents(spark, texts)).collect()}
+    assert {i for i in range(210) if got[i]["kept"]} == set(range(120, 210))
+
+
 def test_few_documents_have_no_common_lines(spark):
     text = " ".join(f"w{j}" for j in range(60))
     texts = [f"{text}\n{i}" for i in range(5)]
