@@ -9,7 +9,9 @@ Documents throw darts only up to a rank that fills the signature, which takes
 time in proportion to weight plus signature length, not to their product.
 
 Documents with equal words are collapsed first. The others meet in bands of
-the signature. Within a band, each is compared with two hubs, and with two more
+the signature. Those that repeat shingles have a second signature, in which
+every shingle has weight one, and meet in its bands too: a line repeated many
+times does not part a document from its copies. Within a band, each is compared with two hubs, and with two more
 among those that also agree in the next band, so that a common passage does not
 lead to all pairs. The texts of likely pairs are
 compared exactly: those with at least 0.8 of their distinct shingles in common
@@ -28,7 +30,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -75,6 +77,11 @@ def shingles(words: list[bytes]) -> np.ndarray:
     return _mix(own + nth.astype(np.uint64) * _ODD)
 
 
+def distinct_shingles(words: list[bytes]) -> np.ndarray:
+    """The first unit of weight of each shingle."""
+    return _mix(np.unique(runs(words)))
+
+
 def signatures(weights: list[np.ndarray]) -> np.ndarray:
     """One row of COORDINATES numbers per document."""
     sizes = np.array([len(w) for w in weights])
@@ -97,38 +104,50 @@ def signatures(weights: list[np.ndarray]) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The exact-copy digest, the bands and a short signature of each text."""
+    """The exact-copy digest, the bands of one or two signatures, and a short signature of the distinct shingles."""
 
-    def sketched(ids: list, keys: list, digests: list[bytes], weights: list[np.ndarray]) -> pa.RecordBatch:
-        full = signatures(weights)
+    def banded(full: np.ndarray) -> np.ndarray:
         band = np.zeros((len(full), BANDS), np.uint64)
         for k in range(ROWS_PER_BAND):
             band = _mix(band * _ODD + full[:, k::ROWS_PER_BAND])
+        return band.view(np.int64)
+
+    def sketched(
+        ids: list, keys: list, digests: list[bytes], weights: list[np.ndarray], singles: list[np.ndarray]
+    ) -> pa.RecordBatch:
+        full = signatures(weights)
+        bands = [[own] for own in banded(full)]
+        repeating = [i for i, (w, s) in enumerate(zip(weights, singles, strict=True)) if len(s) < len(w)]
+        if repeating:
+            full[repeating] = signatures([singles[i] for i in repeating])
+            for i, own in zip(repeating, banded(full[repeating]), strict=True):
+                bands[i].append(own)
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(ids),
                 pa.array(keys),
                 pa.array(digests, pa.binary()),
-                pa.array(list(band.view(np.int64)), pa.list_(pa.int64())),
+                pa.array(bands, pa.list_(pa.list_(pa.int64()))),
                 pa.array([row.tobytes() for row in (full & np.uint64(0xFF)).astype(np.uint8)], pa.binary()),
             ],
             names=["doc_id", "text_key", "digest", "bands", "signature"],
         )
 
     for batch in batches:
-        ids, keys, digests, weights, total = [], [], [], [], 0
+        ids, keys, digests, weights, singles, total = [], [], [], [], [], 0
         for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"].to_pylist(), strict=True):
             words = text.lower().encode().split()
             ids.append(doc_id)
             keys.append(key)
             digests.append(xxhash.xxh128_digest(b" ".join(words)))
             weights.append(shingles(words))
+            singles.append(distinct_shingles(words))
             total += len(words)
             if total >= _SLICE_WORDS:
-                yield sketched(ids, keys, digests, weights)
-                ids, keys, digests, weights, total = [], [], [], [], 0
+                yield sketched(ids, keys, digests, weights, singles)
+                ids, keys, digests, weights, singles, total = [], [], [], [], [], 0
         if ids:
-            yield sketched(ids, keys, digests, weights)
+            yield sketched(ids, keys, digests, weights, singles)
 
 
 @F.pandas_udf(DoubleType())
@@ -153,9 +172,12 @@ def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def candidates(sketches: DataFrame) -> DataFrame:
     """(a, b) pairs of rows that share a band, one of them being a hub of it."""
-    keys = [F.xxhash64(F.lit(i), F.col("bands")[i]) for i in range(BANDS)]
-    keys += [F.xxhash64(F.lit(BANDS + i), F.col("bands")[i], F.col("bands")[i + 1]) for i in range(BANDS - 1)]
-    members = sketches.select("row", F.explode(F.array(*keys)).alias("key"))
+
+    def keys(bands: Column) -> Column:
+        single = [F.xxhash64(F.lit(i), bands[i]) for i in range(BANDS)]
+        return F.array(*single, *(F.xxhash64(F.lit(BANDS + i), bands[i], bands[i + 1]) for i in range(BANDS - 1)))
+
+    members = sketches.select("row", F.explode(F.array_distinct(F.flatten(F.transform("bands", keys)))).alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "key"), "band_members")
     # The text that others were copied from meets more rows than any of its copies.
@@ -182,7 +204,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = stored(
         texts.mapInArrow(
             _sketch,
-            f"doc_id {dict(docs.dtypes)['doc_id']}, text_key bigint, digest binary, bands array<bigint>, signature binary",
+            f"doc_id {dict(docs.dtypes)['doc_id']}, text_key bigint, digest binary, bands array<array<bigint>>, signature binary",
         ).withColumn("row", F.monotonically_increasing_id()),
         "sketches",
     )

@@ -48,6 +48,16 @@ def test_classes(spark):
     assert {i for i, r in got.items() if r["first"]} == set(expected.values())
 
 
+def test_a_line_repeated_many_times_does_not_part_copies(spark):
+    draw = random.Random(5)
+    texts = []
+    for _ in range(12):
+        words = _words(draw, 300)
+        texts += [" ".join(words), " ".join(words + words[:10] * 60)]
+    got = {r["doc_id"]: r["class_id"] for r in dart_minhash.near_duplicates(documents(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_no_near_duplicates_and_empty_table(spark):
     docs = documents(spark, ["a b c d e f", "g h i j k l"])
     assert dart_minhash.near_duplicates(docs).where("first").count() == 2
