@@ -12,11 +12,14 @@ from hirestar.llm import (
     dart_minhash,
     decontaminate,
     hash_tree,
+    importance,
     kneser_ney,
     line_chunks,
     line_frequency,
     secret_scan,
     suffix_index,
+    token_counts,
+    whitening,
 )
 
 SHARDS = 16
@@ -27,6 +30,11 @@ def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def words_file() -> str:
+    """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
@@ -90,3 +98,18 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def target_like_draw(spark: SparkSession, root: str) -> DataFrame:
+    """Draws the documents that resemble the benchmark most."""
+    return importance.resample(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Whitens all embeddings and keeps the 32 components that explain most."""
+    return whitening.whiten(read(spark, root, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts the tokens of every document and marks those over the length limit."""
+    return token_counts.count_tokens(read(spark, root, "documents"), words_file())
