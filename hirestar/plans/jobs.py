@@ -10,11 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestar.operators import analyses, changes, current, enriched, fleet, kpis, quality, scorecards, spotchecks
-from hirestar.plans import load, report, warehouse
+from hirestar.operators import (
+    accrual,
+    analyses,
+    changes,
+    corrections,
+    current,
+    enriched,
+    fleet,
+    kpis,
+    quality,
+    scorecards,
+    spotchecks,
+)
+from hirestar.plans import load, reach, report, scorecard, warehouse
 from hirestar.schema import TABLES, Star
 from hirestar.session import job_folder
-from hirestar.sources import catalog, layout, tables
+from hirestar.sources import catalog, inventory, layout, tables
 from hirestar.sources.parquet import read_star, table_path
 from hirestar.streaming import jobs as streams
 
@@ -241,11 +253,10 @@ def upsert_bookings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fact_layout(spark: SparkSession, root: str) -> str:
-    """The folder of the laid-out fact, named by the state of the source files."""
-    files = spark.read.parquet(table_path(root, "fact_rental")).select("_metadata.file_path", "_metadata.file_modification_time")
-    state = files.groupBy("file_path").agg(F.max("file_modification_time").alias("changed"))
-    newest = state.agg(F.count("*"), F.max("changed"), F.sum(F.xxhash64("file_path", "changed") % 1_000_003)).first()
-    return job_folder(spark, "fact_layout", f"{root.rstrip('/')}?{tuple(newest)}")
+    """The folder of the laid-out fact, whose current version belongs to the present source files."""
+    folder = job_folder(spark, "fact_layout", root)
+    state = inventory.generation(spark, table_path(root, "fact_rental"), f"{folder}/files", added=False)
+    return f"{folder}/{state}"
 
 
 def write_fact_layout(spark: SparkSession, root: str) -> DataFrame:
@@ -305,6 +316,22 @@ def double_bookings(spark: SparkSession, root: str) -> DataFrame:
     return fleet.double_bookings(_star(spark, root))
 
 
+def accrued_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return accrual.accrued_revenue(_star(spark, root))
+
+
+def motorcycle_idle_time(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.motorcycle_idle_time(_star(spark, root))
+
+
+def booking_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.booking_corrections(_star(spark, root).fact_rental)
+
+
+def customer_reach(spark: SparkSession, root: str) -> DataFrame:
+    return reach.customer_reach(_star(spark, root), job_folder(spark, "customer_reach", root))
+
+
 def fleet_relocations(spark: SparkSession, root: str) -> DataFrame:
     return fleet.fleet_relocations(_star(spark, root))
 
@@ -326,7 +353,9 @@ def _stream_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _run_stream(spark: SparkSession, root: str, job: str, start) -> str:
-    folder = job_folder(spark, job, root)
+    """Runs a stream over the fact from where it stopped, or from the start once the fact was written anew."""
+    base = job_folder(spark, job, root)
+    folder = f"{base}/{inventory.generation(spark, table_path(root, 'fact_rental'), f'{base}/files')}"
     streams.run_to_end(start(f"{folder}/table", f"{folder}/checkpoint"))
     return f"{folder}/table"
 
@@ -360,6 +389,16 @@ def streaming_channel_revenue(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, table).orderBy(F.desc("revenue_gross_eur"), "channel_name")
 
 
+def update_rental_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Brings the stored scorecard up to date with the files that arrived since the last call."""
+    star = _star(spark, root)
+    table = _run_stream(
+        spark, root, "update_rental_summary",
+        lambda t, c: streams.start_summary_updates(star, _stream_fact(spark, root), t, c),
+    )
+    return scorecard.read_updated_summary(spark, table)
+
+
 def streaming_current_bookings(spark: SparkSession, root: str) -> DataFrame:
     table = _run_stream(
         spark, root, "streaming_current_bookings",

@@ -166,9 +166,11 @@ def write_report_figures(star: Star, location: str) -> DataFrame:
 BUCKET_WIDTH = 1 << 22
 
 
-def merge_bookings(feed: DataFrame, location: str, width: int = BUCKET_WIDTH) -> str:
+def merge_bookings(feed: DataFrame, location: str, width: int = BUCKET_WIDTH, version: str | None = None) -> str:
     """Merges ``feed`` into the current-bookings table at ``location``; returns the new version.
 
+    ``version`` names it beforehand, for a caller that has results to publish with it.
+
     Only the rental-id buckets the feed touches are read, merged and
     rewritten. The touched bucket numbers, at most one per ``width`` ids of
     the feed's range, are the only values brought to the driver.
@@ -178,7 +180,7 @@ def merge_bookings(feed: DataFrame, location: str, width: int = BUCKET_WIDTH) ->
     rows = feed.where(F.col("rental_id").isNotNull())
     touched = sorted(r[0] for r in rows.select(tables.bucket_of("rental_id", width)).distinct().collect())
     current = tables.read_bucketed(spark, location, FACT_SCHEMA, touched) if base else None
-    return tables.replace_buckets(merge_latest(current, rows), location, "rental_id", width, touched, base)
+    return tables.replace_buckets(merge_latest(current, rows), location, "rental_id", width, touched, base, version)
 
 
 def upsert_bookings(feed: DataFrame, location: str, width: int = BUCKET_WIDTH) -> DataFrame:

@@ -137,7 +137,9 @@ def read_bucketed(spark: SparkSession, location: str, schema, buckets: list[int]
     return spark.read.schema(schema).parquet(*paths)
 
 
-def replace_buckets(df: DataFrame, location: str, key: str, width: int, touched: list[int], base: str | None) -> str:
+def replace_buckets(
+    df: DataFrame, location: str, key: str, width: int, touched: list[int], base: str | None, version: str | None = None
+) -> str:
     """Commits ``df``, the complete new rows of the ``touched`` buckets, as a new version.
 
     Every touched bucket must have rows in ``df``. Buckets not touched keep
@@ -145,7 +147,7 @@ def replace_buckets(df: DataFrame, location: str, key: str, width: int, touched:
     before writing, so a large bucket is written by several tasks.
     """
     spark = df.sparkSession
-    version = new_version()
+    version = version or new_version()
     folder = version_path(location, version)
     (
         df.withColumn(BUCKET, bucket_of(key, width))

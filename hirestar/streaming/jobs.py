@@ -24,6 +24,7 @@ from hirestar.functions import mean_money
 from hirestar.operators.enriched import SUMMARY_INPUT, rental_enriched, summarize_by_province_month
 from hirestar.operators.kpis import KPI_INPUT, headline_figures
 from hirestar.plans.report import merge_bookings
+from hirestar.plans.scorecard import update_rental_summary
 from hirestar.schema import SCHEMAS, Star
 from hirestar.sources import tables
 
@@ -96,6 +97,21 @@ def start_current_bookings(
     return _start(stream, "append", sink, checkpoint, once)
 
 
+def start_summary_updates(
+    star: Star, stream: DataFrame, location: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
+    """Keeps current bookings and their scorecard at ``location``, each booking counted once, with its latest version.
+
+    A batch costs what its own bookings cost. One replayed after a restart
+    changes nothing.
+    """
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        update_rental_summary(star, batch, location)
+
+    return _start(stream, "append", sink, checkpoint, once)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Waits for a query started with ``once=True`` to process all available input."""
     query.awaitTermination()
