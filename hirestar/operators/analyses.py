@@ -322,11 +322,14 @@ def customer_ticket_delta(star: Star) -> DataFrame:
 
     Order within a customer is booking date, rental id, created at. The
     previous row is found without gathering a customer into one task; see
-    ``operators.sequence``.
+    ``operators.sequence``. Customers are looked up afterwards: rows joined by
+    customer would already lie together, and the windows would leave them there.
     """
     rows = completed_only(
         rental_enriched(
-            star, ["customer_id", "booking_date", "rental_id", "created_at", "rental_status", "total_amount"]
+            star,
+            ["customer_id", "booking_date", "rental_id", "created_at", "rental_status", "total_amount"],
+            with_customer=False,
         )
     ).drop("rental_status")
     with_prev = previous_in_sequence(
@@ -337,8 +340,9 @@ def customer_ticket_delta(star: Star) -> DataFrame:
         value="total_amount",
         out="prev_total_amount",
     )
+    known = with_prev.join(star.dim_customer.select("customer_id"), "customer_id", "left_semi")
     return (
-        with_prev.withColumn("delta_vs_prev", (F.col("total_amount") - F.col("prev_total_amount")).cast("decimal(12,2)"))
+        known.withColumn("delta_vs_prev", (F.col("total_amount") - F.col("prev_total_amount")).cast("decimal(12,2)"))
         .orderBy(
             "customer_id",
             "booking_date",

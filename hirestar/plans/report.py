@@ -32,12 +32,9 @@ def write_enriched(star: Star, location: str, version_folder: str | None = None)
     busy day can still be split) before the write, so each month is written
     by few tasks into few files.
     """
-    laid = (
-        rental_enriched(star)
-        .withColumn(MONTH, F.trunc("booking_date", "month"))
-        .repartitionByRange("booking_date", "rental_id")
-        .sortWithinPartitions("booking_date", "rental_id")
-    )
+    rows = rental_enriched(star).withColumn(MONTH, F.trunc("booking_date", "month"))
+    keys = ("booking_date", "rental_id")
+    laid = tables.by_range(rows, star.fact_rental.count(), *keys).sortWithinPartitions(*keys)
     if version_folder is not None:
         laid.write.mode("errorifexists").partitionBy(MONTH).parquet(version_folder)
         return version_folder
@@ -178,9 +175,12 @@ def merge_bookings(feed: DataFrame, location: str, width: int = BUCKET_WIDTH, ve
     spark = feed.sparkSession
     base = tables.current_version(spark, location)
     rows = feed.where(F.col("rental_id").isNotNull())
-    touched = sorted(r[0] for r in rows.select(tables.bucket_of("rental_id", width)).distinct().collect())
+    found = rows.groupBy(tables.bucket_of("rental_id", width).alias("bucket")).count().collect()
+    touched, n = sorted(r["bucket"] for r in found), sum(r["count"] for r in found)
     current = tables.read_bucketed(spark, location, FACT_SCHEMA, touched) if base else None
-    return tables.replace_buckets(merge_latest(current, rows), location, "rental_id", width, touched, base, version)
+    merged = merge_latest(current, rows)
+    n += current.count() if base else 0
+    return tables.replace_buckets(merged, location, "rental_id", width, touched, base, version, n)
 
 
 def upsert_bookings(feed: DataFrame, location: str, width: int = BUCKET_WIDTH) -> DataFrame:

@@ -34,9 +34,10 @@ def _convert(raw: Column, dtype: T.DataType) -> Column:
         whole = F.when(raw.rlike(r"^\s*[+-]?\d+(\.0*)?\s*$"), F.substring_index(raw, ".", 1))
         return F.trim(whole).try_cast(dtype)
     if isinstance(dtype, T.DecimalType):
-        exact = raw.try_cast("decimal(38,10)")
-        typed = raw.try_cast(dtype)
-        return F.when(exact == typed, typed)
+        # Digits beyond the declared places may only be zeros.
+        places = dtype.scale
+        exact = raw.rlike(rf"^\s*[+-]?(\d+(\.\d{{0,{places}}}0*)?|\.\d{{1,{places}}}0*)\s*$")
+        return F.when(exact, raw.try_cast(dtype))
     if isinstance(dtype, T.BooleanType):
         low = F.lower(raw)
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
@@ -51,19 +52,24 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """All fields of a CSV file as text, with the file name and record order.
 
     Multi-line records keep a file in one task, in order, so the record
-    position is the generated id's offset within the task.
+    position is the generated id's offset within the task. ``__broken`` holds a
+    record whose number of fields is not that of the header.
     """
-    return (
+    reader = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("mode", "FAILFAST")
         .option("inferSchema", False)
         # No field holds this, so that "" stays an empty text and only an unquoted empty field is null.
         .option("nullValue", "\x00")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+    )
+    names = [*reader.csv(path).columns, "__broken"]
+    return (
+        reader.option("columnNameOfCorruptRecord", "__broken")
+        .schema(T.StructType([T.StructField(c, T.StringType()) for c in names]))
         .csv(path)
         .withColumn("__file", F.col("_metadata.file_path"))
         .withColumn("__pos", F.monotonically_increasing_id())
@@ -97,6 +103,7 @@ def parse_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     failed = [
         F.when(F.col(c).isNotNull() & _convert(F.col(c), schema[c]).isNull(), F.lit(c)) for c in present
     ]
+    failed.append(F.when(F.col("__broken").isNotNull(), F.lit("the number of fields")))
     return raw.select(
         *[_convert(F.col(c), schema[c]).alias(c) for c in present],
         "__file",

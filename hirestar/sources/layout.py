@@ -24,16 +24,11 @@ def _month_of_key(key: str) -> F.Column:
     return F.floor(F.col(key) / 100).cast("bigint")
 
 
-def write_fact(fact: DataFrame, location: str, partitions: int | None = None) -> str:
-    """Writes every stored fact row (repeats included) in the lookup layout; returns the version.
-
-    The number of range partitions defaults to the session's shuffle
-    partitions, which adaptive execution coalesces when they are small.
-    """
+def write_fact(fact: DataFrame, location: str) -> str:
+    """Writes every stored fact row (repeats included) in the lookup layout; returns the version."""
     keys = (MONTH, "branch_pickup_id", "customer_id", "rental_id")
     rows = fact.select(*FACT_COLUMNS).withColumn(MONTH, _month_of_key("booking_date_key"))
-    ranged = rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys)
-    laid = ranged.sortWithinPartitions(*keys)
+    laid = tables.by_range(rows, fact.count(), *keys).sortWithinPartitions(*keys)
     return tables.write_table(laid, location, partition_by=[MONTH])
 
 

@@ -53,6 +53,22 @@ def current_version(spark: SparkSession, location: str) -> str | None:
     return row["v"] if row else None
 
 
+# About 100 MB of booking rows, so that a sorted write neither spills much nor makes tiny files.
+ROWS_PER_PARTITION = 1 << 20
+
+
+def by_range(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` in ranges of ``keys``, in partitions that hold about ``ROWS_PER_PARTITION`` of its ``rows``.
+
+    Up to the session's number of shuffle partitions, adaptive execution
+    chooses the number itself.
+    """
+    needed = -(-rows // ROWS_PER_PARTITION)
+    if needed <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartitionByRange(*keys)
+    return df.repartitionByRange(needed, *keys)
+
+
 def write_table(
     df: DataFrame,
     location: str,
@@ -138,9 +154,16 @@ def read_bucketed(spark: SparkSession, location: str, schema, buckets: list[int]
 
 
 def replace_buckets(
-    df: DataFrame, location: str, key: str, width: int, touched: list[int], base: str | None, version: str | None = None
+    df: DataFrame,
+    location: str,
+    key: str,
+    width: int,
+    touched: list[int],
+    base: str | None,
+    version: str | None = None,
+    rows: int = 0,
 ) -> str:
-    """Commits ``df``, the complete new rows of the ``touched`` buckets, as a new version.
+    """Commits ``df``, the complete new rows of the ``touched`` buckets, as a new version; ``rows`` is about how many.
 
     Every touched bucket must have rows in ``df``. Buckets not touched keep
     the folders of version ``base``. Rows are range-partitioned on the key
@@ -150,8 +173,7 @@ def replace_buckets(
     version = version or new_version()
     folder = version_path(location, version)
     (
-        df.withColumn(BUCKET, bucket_of(key, width))
-        .repartitionByRange(BUCKET, key)
+        by_range(df.withColumn(BUCKET, bucket_of(key, width)), rows, BUCKET, key)
         .write.mode("errorifexists")
         .partitionBy(BUCKET)
         .parquet(folder)

@@ -54,6 +54,23 @@ def test_csv_fractional_id_fails_with_file_and_line(spark, workdir):
     assert "dim_promo.csv line 4" in str(err.value) and "promo_id" in str(err.value)
 
 
+@pytest.mark.parametrize(
+    "line,fault", [("5,E,fixed,5.00000000001,x", "discount_value"), ("5,E,fixed", "fields"), ("5,E,fixed,1.00,x,y", "fields")]
+)
+def test_csv_inexact_amounts_and_records_of_other_length_fail_with_their_line(spark, workdir, line, fault):
+    path = _write(workdir, "dim_promo.csv", PROMO_HEADER + f"1,A,percent,5.000,x\n2,B,fixed,.5,x\n{line}\n6,F,fixed,1.00,x\n")
+    with pytest.raises(CsvError) as err:
+        read_table_csv(spark, path, "dim_promo")
+    assert "dim_promo.csv line 4" in str(err.value) and fault in str(err.value)
+
+
+def test_csv_table_of_several_files(spark, workdir):
+    for i in (1, 2):
+        _write(f"{workdir}/dim_promo.csv", f"part-{i}.csv", PROMO_HEADER + f"{i},P{i},fixed,1.{i}0,x\n")
+    got = rows(read_table_csv(spark, f"{workdir}/dim_promo.csv", "dim_promo").select("promo_id", "discount_value"))
+    assert sorted(got) == [(1, Decimal("1.10")), (2, Decimal("1.20"))]
+
+
 def test_omitted_column_takes_default_but_explicit_null_stays(spark):
     star = small_star(spark, [booking(1, MON, deposit_status=None)])
     omitted = quality.apply_defaults(star.fact_rental.drop("deposit_status"), "fact_rental")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from hirestar.operators import analyses, joins, kpis, quality, scorecards
@@ -39,3 +41,9 @@ def test_shuffled_plan_gives_the_same_rows(spark, no_broadcast, name, op, refere
         assert "SortMergeJoin" in plan_text(df)
     ordered = name not in ("customer_scorecard", "check_foreign_keys")
     assert same_rows(rows(df), duck(root).execute(reference).fetchall(), ordered)
+
+
+def test_a_customer_is_spread_before_tickets_are_sorted(spark, no_broadcast):
+    tree = plan_text(analyses.customer_ticket_delta(read_star(spark, scale_dir("odd"))))
+    # The windows over days and id ranges have a shuffle of their own.
+    assert re.search(r"hashpartitioning\(customer_id#\d+L?, booking_date#\d+, __range#\d+L?, \d+\)", tree)
