@@ -1,43 +1,54 @@
 """Text quality as perplexity under an interpolated modified Kneser-Ney model of words.
 
-The model is trained on trusted documents. Its tables of n-gram counts grow
-with the trusted text and stay sharded.
-
-Documents are scored in blocks of bounded size. A block asks for each of its
-distinct n-grams once, however often a word occurs, and a join gives their
-counts. From these and the counts of their contexts follow the discounted
-probabilities, mixed with those of the shorter n-grams.
+The model is trained on trusted documents. Its counts of words and word pairs
+grow with the trusted text and stay sharded.
+
+Documents are packed into blocks that are written once and never move again. A
+block sends its distinct word pairs to the shards of the counts, each as a 44-bit
+hash, together with how often it has them in trusted text. A shard adds up what
+all blocks sent and answers each with the totals, in the order asked. A second
+exchange does the same for words: in how many different pairs each ends, and what
+follows it. The blocks are a bucketed table, so joining answers to them moves the
+answers only. From the counts follow the discounted probabilities of pairs, mixed
+with those of their words.
 
 A fifth of the trusted documents, chosen by text, is held out of the training.
 A document is rejected when its perplexity exceeds a quantile of the held-out
 ones in its language by more than a margin; languages without such documents
 use the quantile over all languages, and without any, nothing is too high.
 Documents without words have no perplexity and are rejected. Null languages
-form one language. Every input row gives one output row.
+form one language. Every input row gives one output row; ids may repeat or be null.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import reduce
+import uuid
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from hirestar.llm.stored import sliced, stored
 from hirestar.llm.suffix_index import Hashes
+from hirestar.session import run_folder
 
 ORDER = 2
 QUANTILE = 0.995
 MARGIN = 1.25
 FOLDS = 5
-BLOCK_BYTES = 16 << 20
+# Bytes of documents in a block, and of all blocks for each shard of the counts.
+BLOCK_BYTES = 24 << 20
+SHARD_BYTES = 32 << 20
 _SLICE_BYTES = 4 << 20
+_CODE_BITS = 44
 
 # Stands before each text; no UTF-8 text holds this byte.
 _START = b"\xff"
@@ -55,16 +66,6 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _firsts(ordered: np.ndarray) -> np.ndarray:
-    """Where each distinct value of a sorted array starts."""
-    return np.flatnonzero(np.concatenate([np.ones(min(len(ordered), 1), bool), ordered[1:] != ordered[:-1]]))
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[_firsts(ordered)]
-
-
 def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Words per text, their places, and the n-gram of each length up to ORDER that ends at each place.
 
@@ -86,35 +87,36 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     return np.bincount(text, minlength=len(texts)), places, by_length
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
-    """Texts in lists of bounded size."""
-    texts, size = [], 0
-    for batch in sliced(batches):
-        for text in batch["text"].to_pylist():
-            texts.append(text or "")
-            size += len(texts[-1])
-            if size >= _SLICE_BYTES:
-                yield texts
-                texts, size = [], 0
-    if texts:
-        yield texts
-
-
-# The n-gram of each length that ends at a word, and those that end at the word before.
-_GRAMS = [f"gram{k}" for k in range(1, ORDER + 1)]
-_CONTEXTS = [f"context{k}" for k in range(1, ORDER)]
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in _slices(batches):
-        _, places, by_length = grams(texts)
-        order = np.argsort(by_length[-1][places])
-        first = _firsts(by_length[-1][places][order])
-        at, n = places[order[first]], np.diff(np.append(first, len(order)))
-        columns = [g[at].view(np.int64) for g in by_length] + [g[at - 1].view(np.int64) for g in by_length[:-1]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (*columns, n.astype(np.int64))], names=[*_GRAMS, *_CONTEXTS, "n"]
-        )
+class Tokens(NamedTuple):
+    """Words of some texts. Codes are sorted and distinct; ``word`` and ``pair`` hold places in them."""
+
+    counts: np.ndarray
+    places: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+    words: np.ndarray
+    pairs: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str | None]) -> Tokens:
+        shift, parts, start, offset = np.uint64(64 - _CODE_BITS), [], 0, 0
+        while start < len(texts) or not parts:
+            end, size = start, 0
+            while end < len(texts) and size < _SLICE_BYTES:
+                size += len(texts[end] or "")
+                end += 1
+            counts, places, (one, two) = grams([t or "" for t in texts[start:end]])
+            parts.append((counts, places + offset, one >> shift, two[places] >> shift))
+            start, offset = end, offset + len(one)
+        counts, places, one, two = map(np.concatenate, zip(*parts, strict=True))
+        words, word = np.unique(one, return_inverse=True)
+        pairs, pair = np.unique(two, return_inverse=True)
+        return cls(counts, places, word.astype(np.int32), pair.astype(np.int32), words, pairs)
+
+    @property
+    def owner(self) -> np.ndarray:
+        """The text of each word."""
+        return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
 def discounts(counts: list[int]) -> list[float]:
@@ -127,177 +129,233 @@ def discounts(counts: list[int]) -> list[float]:
     return [min(max(d, 0.1), i + 0.9) for i, d in enumerate(raw)]
 
 
-class Model(NamedTuple):
-    """Counts (gram, n, total, backoff), the discounts of each order, all words, and the chance of an unseen one.
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers, compressed; bytes of equal weight lie together, so small numbers take little."""
+    numbers = np.concatenate(columns).astype("<u8")
+    return zstandard.ZstdCompressor(level=1).compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes())
 
-    ``total`` and ``backoff`` belong to an n-gram as a context: what follows
-    it, and the share of this that shorter n-grams get.
-    """
 
-    counts: DataFrame
-    discounts: list[list[float]]
-    words: int
-    unseen: float
-
-
-def train(texts: DataFrame) -> Model:
-    """The model of the column ``text``."""
-    columns = ", ".join(f"{c} bigint" for c in (*_GRAMS, *_CONTEXTS, "n"))
-    rows, n = texts.select("text").mapInArrow(_count, columns), F.sum("n")
-    by_order, parts, taken = [], [], []
-    for order in range(ORDER, 0, -1):
-        # Shorter n-grams and contexts depend on the n-gram.
-        rest = [*_GRAMS[: order - 1], *_CONTEXTS[: order - 1]]
-        rows = rows.groupBy(_GRAMS[order - 1]).agg(*(F.first(c).alias(c) for c in rest), n.alias("n"))
-        rows = stored(rows, "gram_counts") if order == ORDER else rows
-        # A shorter n-gram counts once for each word seen before it.
-        n = F.count("*")
-        found = F.col("n")
-        seen = rows.agg(*(F.count_if(found == i) for i in range(1, 5)), F.count_if(found > 2), F.count("*"), F.sum("n")).first()
-        d = discounts(seen[:4])
-        by_order.insert(0, d)
-        parts.append(rows.selectExpr(f"{_GRAMS[order - 1]} as gram", "n", "null as total", "null as backoff"))
-        if order > 1:
-            discount = F.when(found == 1, d[0]).when(found == 2, d[1]).otherwise(d[2])
-            contexts = rows.groupBy(F.col(_CONTEXTS[order - 2]).alias("gram")).agg(
-                F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("backoff")
-            )
-            taken.append(contexts.select("gram", F.lit(0).alias("n"), "total", "backoff"))
-    words = seen[6] or 1
-    left = (d[0] * seen[0] + d[1] * seen[1] + d[2] * seen[4]) / words or 1.0
-    # The longest n-grams are no contexts.
-    shorter = reduce(DataFrame.unionByName, parts[1:] + taken).groupBy("gram").agg(
-        *(F.max(c).alias(c) for c in ("n", "total", "backoff"))
-    )
-    counts = parts[0].unionByName(shorter).select(
-        "gram", "n", F.coalesce("total", F.lit(1)).alias("total"), F.coalesce("backoff", F.lit(1.0)).alias("backoff")
-    )
-    return Model(counts, by_order, words, left / (seen[5] + 1))
+def _unpacked(data: bytes, columns: int = 1) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").astype(np.int64).reshape(columns, -1)
+
+
+def _documents(packed: pa.Table) -> pa.Table:
+    with pa.ipc.open_stream(packed["packed"][0].as_buffer()) as reader:
+        return reader.read_all()
 
 
-def in_blocks(docs: DataFrame) -> DataFrame:
-    """``docs`` (row, text and others) with ``block``, a number that neighbouring rows of bounded size share."""
+def pack(docs: DataFrame) -> DataFrame:
+    """(block, ids, bytes, packed): neighbouring rows of ``docs`` in blocks of bounded size, bucketed by block."""
 
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size, block = BLOCK_BYTES, 0
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+
+        def written(rows: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
+            table, sink = pa.Table.from_batches(rows).combine_chunks(), pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
+                out.write_table(table)
+            ids = pa.ListArray.from_arrays([0, len(table)], table["doc_id"].combine_chunks())
+            columns = [pa.array([number]), ids, pa.array([size]), pa.array([sink.getvalue().to_pybytes()], pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+        rows, size = [], 0
         for batch in sliced(batches):
-            if size >= BLOCK_BYTES:
-                size, block = 0, batch["row"][0].as_py()
+            rows.append(batch)
             size += batch.nbytes
-            yield batch.append_column("block", pa.repeat(pa.scalar(block, pa.int64()), batch.num_rows))
-
-    return docs.mapInArrow(numbered, StructType([*docs.schema, *StructType.fromDDL("block bigint")]))
-
-
-def _questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct n-grams of each block."""
-
-    def asked(block: int, parts: list[np.ndarray]) -> pa.RecordBatch:
-        own = _distinct(np.concatenate(parts)).view(np.int64)
-        return pa.RecordBatch.from_pydict({"block": pa.repeat(pa.scalar(block, pa.int64()), len(own)), "gram": own})
-
-    parts, last = [], None
-    for batch in sliced(batches):
-        blocks = batch["block"].to_numpy()
-        for block in np.unique(blocks):
-            if parts and block != last:
-                yield asked(last, parts)
-                parts = []
-            last = int(block)
-            texts = batch.filter(pa.array(blocks == block))["text"].to_pylist()
-            parts.append(_distinct(np.concatenate([_distinct(g) for g in grams([t or "" for t in texts])[2]])))
-    if parts:
-        yield asked(last, parts)
-
-
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` (block, text and others) with ``perplexity`` per word in place of block and text."""
-    answers = docs.select("block", "text").mapInArrow(_questions, "block bigint, gram bigint").join(model.counts, "gram")
-    words, unseen = model.words, model.unseen
-    discount = [np.array([0.0, *d]) for d in model.discounts]
-    carried = [f for f in docs.schema if f.name not in ("block", "text")]
-
-    def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
-        gram = known["gram"].to_numpy()
-        order = np.argsort(gram)
-        # The last entry stands for n-grams that the model does not have.
-        gram = np.append(gram[order], np.iinfo(np.int64).max)
-        n, total, backoff = (np.append(known[c].to_numpy()[order], x) for c, x in (("n", 0), ("total", 1), ("backoff", 1)))
-
-        def find(wanted: np.ndarray) -> np.ndarray:
-            # Sorted questions read the table in order.
-            wanted = wanted.view(np.int64)
-            order = np.argsort(wanted)
-            wanted = wanted[order]
-            at = np.searchsorted(gram[:-1], wanted)
-            found = np.empty(len(at), np.int64)
-            found[order] = np.where(gram[at] == wanted, at, len(gram) - 1)
-            return found
-
-        out = []
-        for batch in sliced(iter(texts.to_batches())):
-            counts, places, by_length = grams([t or "" for t in batch["text"].to_pylist()])
-            chance, before = unseen, None
-            for at, d in zip(map(find, by_length), discount, strict=True):
-                own = n[at[places]]
-                own = own - d[np.minimum(own, 3)]
-                if before is None:
-                    chance = own / words + chance
-                else:
-                    context = before[places - 1]
-                    chance = own / total[context] + backoff[context] * chance
-                before = at
-            owner = np.repeat(np.arange(len(counts)), counts)
-            bits = np.bincount(owner, -np.log2(chance), len(counts))
-            mean = np.divide(bits, counts, out=np.zeros(len(counts)), where=counts > 0)
-            perplexity = pa.array(2.0**mean, pa.float64(), mask=counts == 0)
-            out.append(
-                pa.RecordBatch.from_arrays(
-                    [*(batch[f.name] for f in carried), perplexity], names=[*(f.name for f in carried), "perplexity"]
-                )
-            )
-        return pa.Table.from_batches(out)
-
-    return (
-        docs.groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(scored, StructType([*carried, *StructType.fromDDL("perplexity double")]))
-    )
+            if size >= BLOCK_BYTES:
+                yield written(rows, size)
+                number, rows, size = number + 1, [], 0
+        if rows:
+            yield written(rows, size)
 
+    ids = StructField("ids", ArrayType(docs.schema["doc_id"].dataType))
+    schema = StructType([*StructType.fromDDL("block bigint"), ids, *StructType.fromDDL("bytes bigint, packed binary")])
+    spark = docs.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"packed_documents_{uuid.uuid4().hex}"
+    writer = docs.mapInArrow(packed, schema).write.bucketBy(buckets, "block").format("parquet")
+    writer.option("path", run_folder(spark, "packed_documents")).saveAsTable(name)
+    # Its schema is asked for so that the table is looked up now: the catalog only records the buckets, the files stay.
+    blocks = spark.table(name)
+    if blocks.schema:
+        spark.sql(f"drop table {name}")
+    return blocks
 
-def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """doc (the whole row), perplexity, limit and ``kept`` of each document."""
+
+def _joined(blocks: DataFrame, answers: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``function`` of each block and its answers; only the answers are shuffled."""
+    return blocks.select("block", "packed").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(function, schema)
+
+
+_ASKED = "shard int, block bigint, codes binary, counts binary"
+_ANSWER = "block bigint, about string, shard int, answer binary"
+
+
+def _questions(block: int, codes: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
+    """Rows (shard, block, codes, counts): the sorted codes cut where the shards' ranges end."""
+    ends = (np.arange(shards + 1, dtype=np.uint64) << np.uint64(_CODE_BITS)) // np.uint64(shards)
+    cuts = np.searchsorted(codes, ends)
+    rows = [
+        (k, block, _packed(np.diff(codes[a:b], prepend=np.uint64(0))), _packed(*counts[:, a:b]))
+        for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
+        if a < b
+    ]
+    return _rows(rows, _ASKED)
+
+
+def _rows(rows: list[tuple], ddl: str) -> pa.Table:
+    kinds = {"int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary(), "string": pa.string()}
+    fields = [c.split() for c in ddl.split(", ")]
+    columns = zip(*rows, strict=True) if rows else [[]] * len(fields)
+    return pa.table({name: pa.array(c, kinds[kind]) for (name, kind), c in zip(fields, columns, strict=True)})
+
+
+def _answers(answers: pa.Table, about: str, columns: int) -> np.ndarray:
+    """What the shards answered, in the order of the codes asked."""
+    own = sorted((r["shard"], r["answer"]) for r in answers.to_pylist() if r["about"] == about)
+    return np.concatenate([np.zeros((columns, 0), np.int64), *(_unpacked(a, columns) for _, a in own)], axis=1)
+
+
+def _asked(questions: pa.Table, columns: int) -> tuple[list[dict], np.ndarray, np.ndarray, np.ndarray]:
+    """Questions by block, where each ends, the place of each code among all distinct ones, and the counts sent."""
+    rows = sorted(questions.to_pylist(), key=lambda r: r["block"])
+    codes = [np.cumsum(_unpacked(r["codes"])[0]) for r in rows]
+    place = np.unique(np.concatenate(codes), return_inverse=True)[1]
+    return rows, np.cumsum([len(c) for c in codes]), place, np.concatenate([_unpacked(r["counts"], columns) for r in rows], axis=1)
+
+
+def _sum(place: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.bincount(place, counts).astype(np.int64)
+
+
+def _replies(about: str, rows: list[dict], ends: np.ndarray, values: np.ndarray) -> list[tuple]:
+    parts = np.split(values, ends[:-1], axis=1)
+    return [(r["block"], about, r["shard"], _packed(*part)) for r, part in zip(rows, parts, strict=True)]
+
+
+def _answer_pairs(questions: pa.Table) -> pa.Table:
+    """Total count of each pair; the lowest bit marks the first block that has it, which reports it for its words."""
+    rows, ends, place, counts = _asked(questions, 1)
+    total, having = _sum(place, counts[0]), np.flatnonzero(counts[0])
+    first = having[np.unique(place[having], return_index=True)[1]]
+    reply = 2 * total[place]
+    reply[first] += 1
+    return _rows(_replies("pairs", rows, ends, reply[None]), _ANSWER)
+
+
+# Reported for each word: pairs that it ends; then, of the pairs that it begins, the sum of their counts, how many
+# there are, and how many occur once, twice, three and four times.
+_REPORTED = 7
+
+
+def _answer_words(questions: pa.Table) -> pa.Table:
+    rows, ends, place, counts = _asked(questions, _REPORTED)
+    total = np.array([_sum(place, c) for c in counts])
+    before = total[0]
+    # Block -1 collects what the discounts need.
+    overall = [*total[3:].sum(axis=1), *((before == i).sum() for i in range(1, 5)), (before > 2).sum(), (before > 0).sum(), before.sum()]
+    summary = (-1, "all", rows[0]["shard"], _packed(np.array(overall)))
+    return _rows([*_replies("words", rows, ends, total[:5, place]), summary], _ANSWER)
+
+
+def _held_out(texts: list[str | None]) -> np.ndarray:
+    return np.array([crc32((t or "").encode("utf-8", "replace")) % FOLDS == 0 for t in texts], bool)
+
+
+def perplexities(blocks: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """(block, place, lang, perplexity, held_out) of each document; ``place`` is its number in the block."""
+    shards = math.ceil((blocks.agg(F.sum("bytes")).first()[0] or 1) / SHARD_BYTES)
     # The ids grow with the corpus, so they are never broadcast.
-    ids = trusted_ids.select(F.col("doc_id").alias("id")).where("id is not null").distinct().hint("merge")
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
-    marked = rows.join(ids, F.col("doc.doc_id") == F.col("id"), "left").select(
-        F.monotonically_increasing_id().alias("row"), "doc", F.col("id").isNotNull().alias("trusted")
+    ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct().hint("merge")
+    trusted = stored(
+        blocks.select("block", F.posexplode("ids").alias("place", "doc_id")).join(ids, "doc_id").select("block", "place"),
+        "trusted_documents",
     )
-    placed = stored(in_blocks(marked), "classified_documents")
-    held_out = F.pmod(F.xxhash64("doc.text"), F.lit(FOLDS)) == 0
-    model = train(placed.where(F.col("trusted") & ~held_out).select("doc.text"))
-    scores = stored(
-        score(
-            placed.select(
-                "block",
-                "row",
-                F.coalesce("doc.lang", F.lit("")).alias("lang"),
-                (F.col("trusted") & held_out).alias("held_out"),
-                "doc.text",
-            ),
-            model,
-        ),
-        "perplexities",
+
+    def ask_pairs(packed: pa.Table, marks: pa.Table) -> pa.Table:
+        texts = _documents(packed)["text"].to_pylist()
+        tokens, learned = Tokens.of(texts), np.zeros(len(texts), bool)
+        learned[marks["place"].to_numpy()] = True
+        learned &= ~_held_out(texts)
+        counts = np.bincount(tokens.pair[learned[tokens.owner]], minlength=len(tokens.pairs))
+        return _questions(packed["block"][0].as_py(), tokens.pairs, counts[None], shards)
+
+    pairs = _joined(blocks, trusted, ask_pairs, _ASKED).groupBy("shard").applyInArrow(_answer_pairs, _ANSWER)
+    pairs = stored(pairs, "pair_counts")
+
+    def ask_words(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens = Tokens.of(_documents(packed)["text"].to_pylist())
+        answer = _answers(answers, "pairs", 1)[0]
+        own, n = np.flatnonzero(answer & 1), answer >> 1
+        at = np.empty(len(tokens.pairs), np.int64)
+        at[tokens.pair] = tokens.places
+        first, last, n = tokens.word[at[own] - 1], tokens.word[at[own]], n[own]
+        size = len(tokens.words)
+        counts = [np.bincount(last, minlength=size), np.bincount(first, n, size), np.bincount(first, minlength=size)]
+        counts += [np.bincount(first[n == i], minlength=size) for i in range(1, 5)]
+        return _questions(packed["block"][0].as_py(), tokens.words, np.array(counts).astype(np.int64), shards)
+
+    words = _joined(blocks, pairs, ask_words, _ASKED).groupBy("shard").applyInArrow(_answer_words, _ANSWER)
+    words = stored(words, "word_counts")
+    overall = sum(
+        (_unpacked(bytes(r["answer"]))[0] for r in words.where("about = 'all'").select("answer").toLocalIterator()), np.zeros(11, np.int64)
     )
+    of_pairs, of_words = discounts(overall[:4].tolist()), discounts(overall[4:8].tolist())
+    more, known, types = overall[8:].tolist()
+    left = (of_words[0] * overall[4] + of_words[1] * overall[5] + of_words[2] * more) / types if types else 1.0
+    unseen = left / (known + 1)
+
+    def scored(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = _documents(packed)
+        texts = docs["text"].to_pylist()
+        tokens = Tokens.of(texts)
+        n = _answers(answers, "pairs", 1)[0] >> 1
+        before, total, after, once, twice = _answers(answers, "words", 5)
+        alone = (before - np.array([0, *of_words])[np.minimum(before, 3)]) / max(types, 1) + unseen
+        taken = of_pairs[0] * once + of_pairs[1] * twice + of_pairs[2] * (after - once - twice)
+        back_off = np.where(total > 0, taken / np.maximum(total, 1), 1.0)
+        seen = n - np.array([0, *of_pairs])[np.minimum(n, 3)]
+        context, word = tokens.word[tokens.places - 1], tokens.word[tokens.places]
+        chance = seen[tokens.pair] / np.maximum(total, 1)[context] + back_off[context] * alone[word]
+        bits = np.bincount(tokens.owner, -np.log2(chance), len(texts))
+        mean = bits / np.maximum(tokens.counts, 1)
+        return pa.table(
+            {
+                "block": pa.repeat(packed["block"][0], len(texts)),
+                "place": pa.array(np.arange(len(texts), dtype=np.int32)),
+                "lang": docs["lang"].cast(pa.string()).fill_null("") if "lang" in docs.column_names else pa.repeat("", len(texts)),
+                "perplexity": pa.array(2.0**mean, mask=tokens.counts == 0),
+                "held_out": _held_out(texts),
+            }
+        )
+
+    schema = "block bigint, place int, lang string, perplexity double, held_out boolean"
+    scores = _joined(blocks, pairs.unionByName(words.where("block >= 0")), scored, schema)
+    marks = trusted.withColumn("trusted", F.lit(True))
+    return scores.join(marks, ["block", "place"], "left").select(
+        "block", "place", "lang", "perplexity", (F.col("held_out") & F.col("trusted").isNotNull()).alias("held_out")
+    )
+
+
+def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """doc (the whole row), perplexity, limit and ``kept`` of each document."""
+    blocks = pack(docs)
+    scores = stored(perplexities(blocks, trusted_ids), "perplexities")
     limit = (F.percentile_approx("perplexity", QUANTILE, 10000) * MARGIN).alias("limit")
     measured = scores.where("held_out")
     limits = stored(measured.groupBy("lang").agg(limit), "perplexity_limits")
     overall = measured.agg(limit).first()["limit"] or math.inf
     verdicts = scores.join(limits, "lang", "left").select(
-        "row", "perplexity", F.coalesce("limit", F.lit(overall)).alias("limit")
-    )
-    return (
-        placed.select("row", "doc")
-        .join(verdicts, "row")
-        .select("doc", "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)).alias("kept"))
+        "block", "place", "perplexity", F.coalesce("limit", F.lit(overall)).alias("limit")
     )
+
+    def joined(packed: pa.Table, verdict: pa.Table) -> pa.Table:
+        rows = _documents(packed).combine_chunks()
+        verdict = verdict.sort_by("place")
+        doc = rows.to_struct_array()
+        return pa.table({"doc": doc, "perplexity": verdict["perplexity"], "limit": verdict["limit"]})
+
+    schema = StructType([StructField("doc", docs.schema), *StructType.fromDDL("perplexity double, limit double")])
+    kept = F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)).alias("kept")
+    return _joined(blocks, verdicts, joined, schema).select("*", kept)
