@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from hirestar.llm.stored import sliced, stored
+from hirestar.llm.stored import free_memory, sliced, stored
 from hirestar.llm.suffix_index import Hashes
 from hirestar.session import run_folder
 
@@ -45,9 +45,9 @@ QUANTILE = 0.995
 MARGIN = 1.25
 FOLDS = 5
 # Bytes of documents in a block, and of all blocks for each shard of the counts.
-BLOCK_BYTES = 24 << 20
-SHARD_BYTES = 32 << 20
-_SLICE_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
+SHARD_BYTES = 8 << 20
+_SLICE_BYTES = 1 << 20
 _CODE_BITS = 44
 
 # Stands before each text; no UTF-8 text holds this byte.
@@ -185,7 +185,14 @@ def pack(docs: DataFrame) -> DataFrame:
 
 def _joined(blocks: DataFrame, answers: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
     """``function`` of each block and its answers; only the answers are shuffled."""
-    return blocks.select("block", "packed").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(function, schema)
+
+    def of_block(packed, own):
+        free_memory()
+        result = function(packed, own)
+        free_memory()
+        return result
+
+    return blocks.select("block", "packed").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(of_block, schema)
 
 
 _ASKED = "shard int, block bigint, codes binary, counts binary"
