@@ -20,6 +20,7 @@ from hirestar.operators import (
     fleet,
     kpis,
     quality,
+    returning,
     scorecards,
     spotchecks,
 )
@@ -324,6 +325,10 @@ def motorcycle_idle_time(spark: SparkSession, root: str) -> DataFrame:
     return fleet.motorcycle_idle_time(_star(spark, root))
 
 
+def customer_return_curve(spark: SparkSession, root: str) -> DataFrame:
+    return returning.customer_return_curve(_star(spark, root))
+
+
 def booking_corrections(spark: SparkSession, root: str) -> DataFrame:
     return corrections.booking_corrections(_star(spark, root).fact_rental)
 
