@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from hirestar.llm.components import components
-from hirestar.llm.stored import stored
+from hirestar.llm.stored import sliced, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -45,6 +45,8 @@ COORDINATES = BANDS * ROWS_PER_BAND
 # Expected darts per document. A coordinate stays empty once in 150 documents.
 _DARTS = COORDINATES * (math.log(COORDINATES) + 5)
 _SLICE_WORDS = 1 << 19
+# Members of a single coordinate that few share are compared with a second hub.
+_FEW = 32
 # Pairs whose estimate is so far below the limit are not compared: four standard errors.
 _MARGIN = 0.14
 
@@ -133,7 +135,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "text_key", "digest", "bands", "signature"],
         )
 
-    for batch in batches:
+    for batch in sliced(batches, 2048):
         ids, keys, digests, weights, singles, total = [], [], [], [], [], 0
         for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"].to_pylist(), strict=True):
             words = text.lower().encode().split()
@@ -170,27 +172,73 @@ def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([similarity(x, y) for x, y in zip(a, b, strict=True)], dtype="float64")
 
 
-def candidates(sketches: DataFrame) -> DataFrame:
-    """(a, b) pairs of rows that share a band, one of them being a hub of it."""
+def _coordinates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, root, key): one key for each coordinate of two signatures over distinct shingles."""
+    places = np.arange(2 * COORDINATES, dtype=np.uint64) * _ODD
+    for batch in sliced(batches, 64):
+        own = [distinct_shingles(text.lower().encode().split()) for text in batch["text"].to_pylist()]
+        both = np.hstack([signatures(own), signatures([_mix(units ^ _ODD) for units in own])])
+        row, place = np.nonzero(both != _EMPTY)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch["row"].take(pa.array(row)),
+                batch["root"].take(pa.array(row)),
+                pa.array(_mix(both[row, place] + places[place]).view(np.int64)),
+            ],
+            names=["row", "root", "key"],
+        )
+
+
+def _shared(members: DataFrame) -> DataFrame:
+    """The members of keys that several rows have, with their number ``n``."""
+    # Stored, so that Spark can split a key with very many members in the join.
+    shared = stored(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared_keys")
+    return stored(members.join(shared, "key"), "band_members")
+
+
+def band_members(sketches: DataFrame) -> DataFrame:
+    """(key, row, n) for every band, and every two successive bands, that a row shares with others."""
 
     def keys(bands: Column) -> Column:
         single = [F.xxhash64(F.lit(i), bands[i]) for i in range(BANDS)]
         return F.array(*single, *(F.xxhash64(F.lit(BANDS + i), bands[i], bands[i + 1]) for i in range(BANDS - 1)))
 
-    members = sketches.select("row", F.explode(F.array_distinct(F.flatten(F.transform("bands", keys)))).alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(shared, "key"), "band_members")
+    return _shared(sketches.select("row", F.explode(F.array_distinct(F.flatten(F.transform("bands", keys)))).alias("key")))
+
+
+def _with_hubs(members: DataFrame, few: int | None = None) -> DataFrame:
+    """``members`` beside each hub of their key; the second hub only where at most ``few`` rows share the key."""
     # The text that others were copied from meets more rows than any of its copies.
     met = members.groupBy("row").agg(F.sum("n").alias("met"))
-    mixed = F.col("row").bitwiseXOR(F.col("key"))  # gives every band a choice of its own
+    mixed = F.col("row").bitwiseXOR(F.col("key"))  # gives every key a choice of its own
+    second = F.min(mixed).bitwiseXOR(F.col("key"))
+    if few is not None:
+        second = F.when(F.max("n") <= few, second)
     hubs = (
         members.join(met, "row")
         .groupBy("key")
-        .agg(F.max_by("row", F.struct("met", "row")).alias("centre"), F.min(mixed).alias("least"))
-        .select("key", F.explode(F.array("centre", F.col("least").bitwiseXOR(F.col("key")))).alias("hub"))
+        .agg(F.max_by("row", F.struct("met", "row")).alias("centre"), second.alias("second"))
+        .select("key", F.explode(F.array_compact(F.array("centre", "second"))).alias("hub"))
     )
-    pairs = members.join(hubs, "key").where("row <> hub")
-    return pairs.select(F.greatest("row", "hub").alias("a"), F.least("row", "hub").alias("b")).distinct()
+    return members.join(stored(hubs, "hubs"), "key").where("row <> hub")
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.greatest("row", "hub").alias("a"), F.least("row", "hub").alias("b")).distinct()
+
+
+def crowded(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(row, root) of rows in a band that has more members than its hubs cover and more than one class."""
+    known = members.where("n > 3").join(roots, "row", "left").select("key", "row", F.coalesce("root", "row").alias("root"))
+    keys = known.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return known.join(stored(keys.select("key"), "crowded_keys"), "key").select("row", "root").distinct()
+
+
+def crowd_candidates(crowd: DataFrame) -> DataFrame:
+    """(a, b) pairs of different classes that share a coordinate, one of them being a hub of it; ``crowd``: row, root, text."""
+    members = _shared(crowd.mapInArrow(_coordinates, "row bigint, root bigint, key bigint"))
+    roots = crowd.select(F.col("row").alias("hub"), F.col("root").alias("hub_root"))
+    return _pairs(_with_hubs(members, _FEW).join(roots, "hub").where("root <> hub_root"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -210,31 +258,39 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     distinct = stored(sketches.dropDuplicates(["digest"]).drop("digest"), "distinct_sketches")
     short = distinct.select("row", "signature")
-    likely = stored(
-        candidates(distinct)
-        .join(short.withColumnsRenamed({"row": "a", "signature": "left"}), "a")
-        .join(short.withColumnsRenamed({"row": "b", "signature": "right"}), "b")
-        .where(_estimate("left", "right") >= SIMILARITY - _MARGIN)
-        .select("a", "b"),
-        "likely_pairs",
-    )
-    named = likely.select(F.explode(F.array("a", "b")).alias("row")).distinct().join(distinct, "row")
-    wanted = named.select("row", F.col("doc_id").alias("id"), "text_key")
-    found = texts.join(wanted, (texts["text_key"] == wanted["text_key"]) & texts["doc_id"].eqNullSafe(wanted["id"]))
-    found = stored(found.select("row", "text").dropDuplicates(["row"]), "compared_texts")
-    links = (
-        likely.join(found.withColumnsRenamed({"row": "a", "text": "left"}), "a")
-        .join(found.withColumnsRenamed({"row": "b", "text": "right"}), "b")
-        .where(jaccard("left", "right") >= SIMILARITY)
-        .select("a", "b")
-    )
-    roots = components(links).withColumnRenamed("node", "row")
+
+    def with_text(rows: DataFrame, job: str) -> DataFrame:
+        wanted = rows.join(distinct, "row").select(*rows.columns, F.col("doc_id").alias("id"), F.col("text_key").alias("wanted"))
+        found = texts.join(wanted, (texts["text_key"] == wanted["wanted"]) & texts["doc_id"].eqNullSafe(wanted["id"]))
+        return stored(found.select(*rows.columns, "text").dropDuplicates(["row"]), job)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        likely = stored(
+            pairs.join(short.withColumnsRenamed({"row": "a", "signature": "left"}), "a")
+            .join(short.withColumnsRenamed({"row": "b", "signature": "right"}), "b")
+            .where(_estimate("left", "right") >= SIMILARITY - _MARGIN)
+            .select("a", "b"),
+            "likely_pairs",
+        )
+        found = with_text(likely.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "compared_texts")
+        return (
+            likely.join(found.withColumnsRenamed({"row": "a", "text": "left"}), "a")
+            .join(found.withColumnsRenamed({"row": "b", "text": "right"}), "b")
+            .where(jaccard("left", "right") >= SIMILARITY)
+            .select("a", "b")
+        )
+
+    members = band_members(distinct)
+    roots = stored(components(linked(_pairs(_with_hubs(members)))).withColumnRenamed("node", "row"), "classes")
+    crowd = with_text(crowded(members, roots), "crowd")
+    more = linked(crowd_candidates(crowd))
+    roots = components(roots.selectExpr("row as a", "root as b").unionByName(more)).withColumnRenamed("node", "row")
     classes = distinct.select("row").join(roots, "row", "left").select("row", F.coalesce("root", "row").alias("root"))
     # Every row finds its class through the one row kept of its exact copies.
     copies = sketches.select("doc_id", "text_key", "row", "digest")
     kept = copies.join(classes, "row").select("digest", "root")
-    members = stored(copies.join(kept, "digest").select("doc_id", "text_key", "row", "root"), "members")
-    heads = members.groupBy("root").agg(F.min(F.struct("doc_id", "row")).alias("head"))
-    return members.join(heads, "root").select(
+    classed = stored(copies.join(kept, "digest").select("doc_id", "text_key", "row", "root"), "members")
+    heads = stored(classed.groupBy("root").agg(F.min(F.struct("doc_id", "row")).alias("head")), "class_heads")
+    return classed.join(heads, "root").select(
         "doc_id", "text_key", F.col("head.doc_id").alias("class_id"), (F.col("row") == F.col("head.row")).alias("first")
     )

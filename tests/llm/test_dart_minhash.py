@@ -58,6 +58,26 @@ def test_a_line_repeated_many_times_does_not_part_copies(spark):
     assert got == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_copies_within_one_template_are_found(spark):
+    draw = random.Random(7)
+    template = _words(draw, 400)
+    texts = []
+    for _ in range(600):  # two pages share 20 words beyond the template
+        own = template + _words(draw, 20)
+        texts += [" ".join(own + _words(draw, 42)) for _ in range(2)]
+    sets = [set(dart_minhash.runs(t.encode().split()).tolist()) for t in texts]
+    expected = {}
+    for i, x in enumerate(sets):  # all pairs, one by one
+        linked = [j for j in range(i) if len(x & sets[j]) >= 0.8 * len(x | sets[j])]
+        assert linked == ([i - 1] if i % 2 else [])
+        expected[i] = linked[0] if linked else i
+    got = {r["doc_id"]: r["class_id"] for r in dart_minhash.near_duplicates(documents(spark, texts)).collect()}
+    wrong = [i for i in expected if got[i] not in (i, expected[i])]
+    lost = [i for i in expected if got[i] != expected[i]]
+    assert not wrong
+    assert len(lost) <= 6
+
+
 def test_no_near_duplicates_and_empty_table(spark):
     docs = documents(spark, ["a b c d e f", "g h i j k l"])
     assert dart_minhash.near_duplicates(docs).where("first").count() == 2
