@@ -24,11 +24,12 @@ from hirestar.operators import (
     scorecards,
     spotchecks,
 )
-from hirestar.plans import load, reach, report, scorecard, warehouse
+from hirestar.plans import load, publish, reach, report, scorecard, warehouse
 from hirestar.schema import TABLES, Star
 from hirestar.session import job_folder
 from hirestar.sources import catalog, inventory, layout, tables
 from hirestar.sources.parquet import read_star, table_path
+from hirestar.streaming import daily
 from hirestar.streaming import jobs as streams
 
 
@@ -350,7 +351,11 @@ def forecast_branch_demand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.refresh_warehouse(_star(spark, root), job_folder(spark, "warehouse", root))
+    return warehouse.refresh_warehouse(_star(spark, root))
+
+
+def publish_star(spark: SparkSession, root: str) -> DataFrame:
+    return publish.publish_star(_star(spark, root), job_folder(spark, "published_star", root))
 
 
 def _stream_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -410,3 +415,12 @@ def streaming_current_bookings(spark: SparkSession, root: str) -> DataFrame:
         lambda t, c: streams.start_current_bookings(_stream_fact(spark, root), t, c),
     )
     return report.read_current_bookings(spark, table)
+
+
+def streaming_daily_bookings(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    table = _run_stream(
+        spark, root, "streaming_daily_bookings",
+        lambda t, c: daily.start_daily_bookings(star, _stream_fact(spark, root), t, c),
+    )
+    return daily.read_daily_bookings(spark, table)

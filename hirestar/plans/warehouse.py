@@ -9,31 +9,61 @@ from hirestar.operators.accounts import master_accounts, move_bookings
 from hirestar.operators.enriched import rental_enriched, rental_summary
 from hirestar.operators.forecast import branch_demand, forecast_branch_demand
 from hirestar.operators.latest import latest_versions
-from hirestar.plans.load import load_star_quarantine, read_quarantine_loaded
-from hirestar.schema import Star
+from hirestar.plans.load import load_star_quarantine, read_quarantine, read_quarantine_loaded
+from hirestar.schema import TABLES, Star
+from hirestar.session import checkpoint_root
 from hirestar.sources import tables
+from hirestar.sources.catalog import ENRICHED_VIEW, SUMMARY_VIEW, register
 
-VIEWS = ("vw_rental_enriched", "vw_rental_summary")
+VIEWS = (ENRICHED_VIEW, SUMMARY_VIEW)
 
 
-def refresh_warehouse(star: Star, location: str) -> DataFrame:
+def warehouse_folder(spark: SparkSession) -> str:
+    """Where the session's shared folder keeps the warehouse."""
+    return f"{checkpoint_root(spark)}/hirestar/warehouse/current"
+
+
+def refresh_warehouse(star: Star, location: str | None = None) -> DataFrame:
     """Turns a raw export into the stored clean star and its two views; returns the scorecard.
 
     Only the latest version of each booking is loaded. Rows that break a
-    constraint go to the quarantine with its name. A rerun replaces everything.
+    constraint go to the quarantine with its name. Tables, views and quarantine
+    form one version: readers see all of the new run or all of the one before.
     """
-    tables.write_table(latest_versions(star.fact_rental), f"{location}/latest_bookings")
-    current = tables.read_table(star.spark, f"{location}/latest_bookings")
-    load_star_quarantine(star.with_table("fact_rental", current), location)
-    loaded = read_quarantine_loaded(star.spark, location)
+    spark = star.spark
+    location = location or warehouse_folder(spark)
+    version = tables.new_version()
+    base = tables.version_path(location, version)
+    tables.write_table(latest_versions(star.fact_rental), f"{base}/latest_bookings")
+    load_star_quarantine(star.with_table("fact_rental", tables.read_table(spark, f"{base}/latest_bookings")), base)
+    loaded = read_quarantine_loaded(spark, base)
     views = dict(zip(VIEWS, (rental_enriched(loaded), rental_summary(loaded)), strict=True))
-    tables.write_tables(views, f"{location}/views")
-    return read_view(star.spark, location, "vw_rental_summary")
+    tables.write_tables(views, f"{base}/views")
+    tables.commit(spark, location, version, [*TABLES, *VIEWS])
+    return tables.read_tables(spark, f"{base}/views", [SUMMARY_VIEW])[SUMMARY_VIEW]
+
+
+def _current(spark: SparkSession, location: str | None) -> str:
+    location = location or warehouse_folder(spark)
+    version = tables.current_version(spark, location)
+    if version is None:
+        raise FileNotFoundError(f"no warehouse at {location}: run refresh_warehouse first")
+    return tables.version_path(location, version)
+
+
+def open_warehouse(spark: SparkSession, location: str | None = None) -> Star:
+    """Makes the stored tables, both views and the net-revenue function available to SQL under their names."""
+    base = _current(spark, location)
+    star = read_quarantine_loaded(spark, base)
+    register(spark, star)
+    for name, view in tables.read_tables(spark, f"{base}/views", list(VIEWS)).items():
+        view.createOrReplaceTempView(name)
+    return star
 
 
-def read_view(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """A view that ``refresh_warehouse`` stored; its tables are read by ``read_quarantine_loaded``."""
-    return tables.read_tables(spark, f"{location}/views", [name])[name]
+def read_rejected(spark: SparkSession, location: str | None = None) -> dict[str, DataFrame]:
+    """The rows of each table that the last refresh did not load, with the constraints they break."""
+    return read_quarantine(spark, _current(spark, location))
 
 
 def unify_customers(star: Star, location: str) -> DataFrame:

@@ -38,7 +38,10 @@ def fact_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     return reader.parquet(path if path.endswith("*") else f"{path[:-1]}[{path[-1]}]")
 
 
-def _start(result: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str, once: bool) -> StreamingQuery:
+def start_batches(
+    result: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str, once: bool
+) -> StreamingQuery:
+    """Hands every micro-batch of ``result`` to ``sink``, until no input is left or, unless ``once``, for good."""
     writer = result.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -56,7 +59,7 @@ def start_rental_summary(
 ) -> StreamingQuery:
     """Keeps the province-by-month scorecard at ``location`` current."""
     rows = rental_enriched(star.with_table("fact_rental", stream), SUMMARY_INPUT)
-    return _start(summarize_by_province_month(rows), "complete", _replace_table(location), checkpoint, once)
+    return start_batches(summarize_by_province_month(rows), "complete", _replace_table(location), checkpoint, once)
 
 
 def start_headline_kpis(
@@ -64,7 +67,7 @@ def start_headline_kpis(
 ) -> StreamingQuery:
     """Keeps the one-row headline figures at ``location`` current."""
     rows = rental_enriched(star.with_table("fact_rental", stream), KPI_INPUT)
-    return _start(headline_figures(rows), "complete", _replace_table(location), checkpoint, once)
+    return start_batches(headline_figures(rows), "complete", _replace_table(location), checkpoint, once)
 
 
 def start_channel_revenue(
@@ -77,7 +80,7 @@ def start_channel_revenue(
         F.sum("total_amount").alias("revenue_gross_eur"),
         mean_money("total_amount").alias("avg_ticket_eur"),
     )
-    return _start(result, "complete", _replace_table(location), checkpoint, once)
+    return start_batches(result, "complete", _replace_table(location), checkpoint, once)
 
 
 def start_current_bookings(
@@ -94,7 +97,7 @@ def start_current_bookings(
     def sink(batch: DataFrame, epoch_id: int) -> None:
         merge_bookings(batch, location)
 
-    return _start(stream, "append", sink, checkpoint, once)
+    return start_batches(stream, "append", sink, checkpoint, once)
 
 
 def start_summary_updates(
@@ -109,7 +112,7 @@ def start_summary_updates(
     def sink(batch: DataFrame, epoch_id: int) -> None:
         update_rental_summary(star, batch, location)
 
-    return _start(stream, "append", sink, checkpoint, once)
+    return start_batches(stream, "append", sink, checkpoint, once)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -9,9 +9,10 @@ from hirestar.operators import analyses, current, fleet
 from hirestar.operators.accounts import master_accounts
 from hirestar.operators.forecast import expected_total, forecast_branch_demand
 from hirestar.plans import warehouse
+from hirestar.sources import tables
 from hirestar.sources.parquet import read_star
 from tests.builders import booking, small_star
-from tests.conftest import rows, scale_dir
+from tests.conftest import rows, same_rows, scale_dir
 
 JAN, FEB, MAR = (dt.date(2025, m, 10) for m in (1, 2, 3))
 
@@ -107,10 +108,19 @@ def test_forecast_follows_season_growth_and_share(spark):
     assert all(r[3] > 2.9 * s[3] for r, s in zip(got[:6], got[6:12], strict=True))
 
 
-def test_warehouse_keeps_clean_rows(spark, workdir):
+def test_later_session_opens_the_warehouse_by_name(spark, workdir):
     scorecard = rows(warehouse.refresh_warehouse(read_star(spark, scale_dir("sf0.001")), workdir))
-    kept = warehouse.read_view(spark, workdir, "vw_rental_enriched")
+    later = spark.newSession()
+    star = warehouse.open_warehouse(later, workdir)
+    kept = later.table("vw_rental_enriched")
     assert sum(r[3] for r in scorecard) == kept.count() == kept.select("rental_id").distinct().count() > 0
+    assert later.table("fact_rental").count() == star.fact_rental.count() == kept.count()
+    assert same_rows(rows(later.table("vw_rental_summary")), scorecard)
+    # A run that stops before its end changes nothing for readers.
+    unfinished = tables.version_path(workdir, tables.new_version())
+    later.range(1).write.parquet(f"{unfinished}/loaded")
+    assert warehouse.open_warehouse(later, workdir).fact_rental.count() == kept.count()
+    assert warehouse.read_rejected(later, workdir)["fact_rental"].where("size(broken) = 0").count() == 0
 
 
 def test_previous_ticket_reads_the_fact_once(spark):

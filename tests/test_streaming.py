@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from hirestar.operators.latest import merge_latest
 from hirestar.plans.report import read_current_bookings, upsert_bookings
 from hirestar.sources import tables
 from hirestar.sources.parquet import read_star
+from hirestar.streaming import daily
 from hirestar.streaming import jobs as streams
+from tests.builders import booking, small_star
 from tests.conftest import rows, same_rows, scale_dir
 
 
@@ -63,3 +66,29 @@ def test_upsert_rewrites_only_touched_buckets(spark, workdir):
     after = {p for p in tables._manifest(spark, target, tables.current_version(spark, target)).values()}
     assert len(before - after) == 1 and len(after - before) == 1
     assert same_rows(rows(read_current_bookings(spark, target)), rows(merge_latest(None, fact)))
+
+
+def test_daily_bookings_close_after_a_week(spark, workdir):
+    day = dt.date(2025, 3, 1)
+    last, close = dt.datetime(2025, 3, 8, 23, 59, 59), dt.datetime(2025, 3, 9)
+    facts = [
+        booking(1, day, created_at=last),
+        booking(1, day, created_at=last),  # sent twice
+        booking(1, day, created_at=close),
+        booking(2, day, created_at=close),
+        booking(2, day, created_at=close),
+        booking(3, dt.date(2031, 1, 1)),  # not in the calendar
+        booking(4, dt.date(2025, 3, 2), created_at=dt.datetime(2025, 5, 1)),
+    ]
+    star = small_star(spark, facts)
+    landing, out, ckpt = (os.path.join(workdir, x) for x in ("landing", "daily", "ckpt"))
+    for part in range(2):  # the second run resumes after the first file
+        _land(star.fact_rental, landing, part, 2)
+        streams.run_to_end(daily.start_daily_bookings(star, streams.fact_stream(spark, landing + "/*"), out, ckpt))
+    # Everything once more without saved progress, as after a batch that was not noted as done.
+    again = daily.start_daily_bookings(star, streams.fact_stream(spark, landing + "/*"), out, ckpt + "-new")
+    streams.run_to_end(again)
+    got = rows(daily.read_daily_bookings(spark, out))
+    assert same_rows(got, [(day, 1, 2), (dt.date(2025, 3, 2), 0, 1)])
+    aside = daily.read_set_aside(spark, out)
+    assert same_rows(rows(aside), [facts[2], facts[3], facts[5], facts[6]])
