@@ -9,10 +9,13 @@ from hirestar.session import run_folder
 
 
 def kept(df: DataFrame, job: str) -> DataFrame:
-    """``df`` from a written copy, so that later steps neither repeat it nor depend on its executors."""
+    """``df`` from a written copy, so that later steps neither repeat it nor depend on its executors.
+
+    Packed files say little about the size in memory, so joins to the copy shuffle it and never broadcast it.
+    """
     folder = run_folder(df.sparkSession, job)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).hint("merge")
 
 
 def linked_groups(links: DataFrame) -> DataFrame:

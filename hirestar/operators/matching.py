@@ -59,7 +59,8 @@ def alike(accounts: DataFrame, column: str) -> DataFrame:
         F.sequence(F.lit(0), F.length("value")),
         lambda i: F.xxhash64(F.when(i == 0, F.col("value")).otherwise(F.overlay("value", F.lit(""), i, F.lit(1)))),
     )
-    forms = values.select("value", F.explode(F.array_distinct(short)).alias("form"))
+    # Spark takes the forms to be as small as the values, and would broadcast them.
+    forms = values.select("value", F.explode(F.array_distinct(short)).alias("form")).hint("merge")
     pairs = forms.join(forms.withColumnRenamed("value", "other"), "form").where("value < other")
     near = pairs.select("value", "other").distinct().where(F.levenshtein("value", "other", 1) == 1)
     both = near.unionByName(near.selectExpr("other as value", "value as other"))

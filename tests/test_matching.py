@@ -6,9 +6,10 @@ import random
 import unicodedata
 
 from hirestar.operators.groups import linked_groups
-from hirestar.operators.matching import match_customers
+from hirestar.operators.matching import alike, match_customers
 from hirestar.schema import SCHEMAS
 from tests.conftest import rows
+from tests.test_plans import plan_text
 
 
 def _plain(text):
@@ -66,3 +67,11 @@ def test_long_chains_and_large_stars_become_one_group(spark):
     got = dict(rows(linked_groups(links)))
     assert got == {i: 100 for i in range(100, 161)} | {i: 500 for i in range(500, 600)} | {9: 3, 3: 3}
     assert not rows(linked_groups(links.where("a = 7")))
+
+
+def test_shortened_forms_are_never_broadcast(spark):
+    """They take many times the memory that is expected of them."""
+    accounts = spark.createDataFrame([("anaruiz",), ("anaruz",), ("boli",)], "name string")
+    pairs = alike(accounts, "name")
+    assert "Broadcast" not in plan_text(pairs)
+    assert len(rows(pairs)) == 5
