@@ -49,7 +49,8 @@ def start_batches(
 
 def _replace_table(location: str) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        tables.write_table(batch.coalesce(1), location)
+        # A shuffle into one file: merging the partitions would load all running state into one task.
+        tables.write_table(batch.repartition(1), location)
 
     return sink
 

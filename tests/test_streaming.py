@@ -92,3 +92,9 @@ def test_daily_bookings_close_after_a_week(spark, workdir):
     assert same_rows(got, [(day, 1, 2), (dt.date(2025, 3, 2), 0, 1)])
     aside = daily.read_set_aside(spark, out)
     assert same_rows(rows(aside), [facts[2], facts[3], facts[5], facts[6]])
+
+
+def test_results_are_written_without_merging_the_tasks_that_made_them(spark, workdir):
+    made_by = spark.range(0, 8, 1, 4).select(F.spark_partition_id().alias("task"))
+    streams._replace_table(workdir)(made_by, 0)
+    assert tables.read_table(spark, workdir).distinct().count() == 4
