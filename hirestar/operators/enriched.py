@@ -170,8 +170,8 @@ def rental_enriched(
     bookings. ``carry`` names further columns of the fact to pass on unchanged.
     Small dimensions (counted
     first) are broadcast; large ones, customer and motorcycle at scale, are
-    shuffled joins, run last so that the broadcast semi-joins have already
-    dropped dangling rows.
+    shuffled joins, run first so that the names and places of the other
+    dimensions are never shuffled. The customer, the largest, comes before all.
     """
     wanted = list(ENRICHED_COLUMNS) if columns is None else list(columns)
     unknown = set(wanted) - set(ENRICHED_COLUMNS)
@@ -192,8 +192,7 @@ def rental_enriched(
         fact_cols.add("promo_id")
     df = star.fact_rental.select(*sorted(fact_cols))
 
-    # Broadcastable roles first, shuffled ones last.
-    ordered = sorted(roles, key=lambda r: not is_small(star, r[0]))
+    ordered = sorted(roles, key=lambda r: (is_small(star, r[0]), r[0] != "dim_customer"))
     for table, dim, fact_key, dim_key, outputs in ordered:
         picked = {out: src for out, src in outputs.items() if out in need}
         small = is_small(star, table)

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from hirestar.operators import analyses, joins, kpis, quality, scorecards
+from hirestar.operators import analyses, enriched, joins, kpis, quality, scorecards
 from hirestar.operators import reference_sql as sql
 from hirestar.sources.parquet import read_star
 from tests.conftest import duck, rows, same_rows, scale_dir
@@ -47,3 +47,18 @@ def test_a_customer_is_spread_before_tickets_are_sorted(spark, no_broadcast):
     tree = plan_text(analyses.customer_ticket_delta(read_star(spark, scale_dir("odd"))))
     # The windows over days and id ranges have a shuffle of their own.
     assert re.search(r"hashpartitioning\(customer_id#\d+L?, booking_date#\d+, __range#\d+L?, \d+\)", tree)
+
+
+@pytest.fixture()
+def large_customers(spark):
+    """Only small dimensions are broadcast."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield read_star(spark, scale_dir("odd"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_bookings_are_shuffled_before_names_are_added(large_customers):
+    tree = plan_text(enriched.rental_enriched(large_customers))
+    # The plan lists the joins in the order in which they run.
+    assert tree.index("Left keys [1]: [customer_id") < tree.index("Left keys [1]: [channel_id")
