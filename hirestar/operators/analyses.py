@@ -48,8 +48,16 @@ def table_counts(star: Star) -> DataFrame:
 
 
 def enriched_preview(star: Star, n: int = 10) -> DataFrame:
-    """The first ``n`` enriched bookings by rental id, all columns."""
-    return rental_enriched(star).orderBy("rental_id", "created_at").limit(n)
+    """The first ``n`` enriched bookings by rental id, all columns.
+
+    The first ids are found among ids alone; only their bookings get all columns.
+    """
+    order = ["rental_id", "created_at"]
+    if star.enriched is None:
+        first = rental_enriched(star, order).orderBy(*order).limit(n).select(F.col("rental_id").alias("first_id")).distinct()
+        wanted = F.col("rental_id").eqNullSafe(F.col("first_id"))
+        star = star.with_table("fact_rental", star.fact_rental.join(F.broadcast(first), wanted, "left_semi"))
+    return rental_enriched(star).orderBy(*order).limit(n)
 
 
 def status_distribution(star: Star) -> DataFrame:

@@ -62,3 +62,10 @@ def test_bookings_are_shuffled_before_names_are_added(large_customers):
     tree = plan_text(enriched.rental_enriched(large_customers))
     # The plan lists the joins in the order in which they run.
     assert tree.index("Left keys [1]: [customer_id") < tree.index("Left keys [1]: [channel_id")
+
+
+def test_preview_looks_for_the_first_bookings_among_ids(large_customers):
+    preview = analyses.enriched_preview(large_customers)
+    assert "first_id" in plan_text(preview)
+    order = ["rental_id", "created_at"]
+    assert rows(preview) == rows(enriched.rental_enriched(large_customers).orderBy(*order).limit(10))
