@@ -86,14 +86,14 @@ def rule_flags(table: str) -> list[Column]:
 
 
 def with_reference_flags(df: DataFrame, table: str, parents: dict[str, DataFrame], small: dict[str, bool]) -> tuple[DataFrame, list[Column]]:
-    """Marks each reference of ``table`` as found or not, against ``parents``.
+    """Marks each reference of ``table`` to a small table as found or not, against ``parents``.
 
     Parent keys are made distinct first, so the left joins never multiply
-    rows; small parents are broadcast, large ones are shuffled joins.
+    rows, and broadcast. For the other references see ``lost_references``.
     """
     flags = []
     for child, col, parent, key in FOREIGN_KEYS:
-        if child != table:
+        if child != table or not small.get(parent, False):
             continue
         found = f"__found_{col}"
         keys = (
@@ -103,15 +103,29 @@ def with_reference_flags(df: DataFrame, table: str, parents: dict[str, DataFrame
             .distinct()
             .withColumn(found, F.lit(True))
         )
-        if small.get(parent, False):
-            keys = F.broadcast(keys)
-        df = df.join(keys, df[col] == keys[f"__k_{col}"], "left").drop(f"__k_{col}")
+        df = df.join(F.broadcast(keys), df[col] == keys[f"__k_{col}"], "left").drop(f"__k_{col}")
         flags.append(
             F.when(F.col(col).isNotNull() & F.col(found).isNull(), F.lit(foreign_key_name(table, col)))
         )
     return df, flags
 
 
+def lost_references(
+    df: DataFrame, table: str, parents: dict[str, DataFrame], small: dict[str, bool]
+) -> list[tuple[str, str, DataFrame]]:
+    """(column, constraint, rows of ``df`` whose value matches no key) per reference of ``table`` to a large table.
+
+    Both sides are joined as they are, so that a parent with very many rows can be split over tasks.
+    """
+    out = []
+    for child, col, parent, key in FOREIGN_KEYS:
+        if child == table and not small.get(parent, False):
+            keys = parents[parent].select(F.col(key).alias("__key"))
+            lost = df.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("__key"), "left_anti")
+            out.append((col, foreign_key_name(table, col), lost))
+    return out
+
+
 def _explode(df: DataFrame, table: str, flags: list[Column]) -> DataFrame:
     broken = F.filter(F.array(*flags), lambda x: x.isNotNull())
     return df.select(
@@ -147,6 +161,7 @@ def row_violations(star: Star, table: str, kinds=ROW_KINDS, parents=None, small=
     """
     df = star.table(table)
     flags: list[Column] = []
+    lost: list[DataFrame] = []
     if "primary_key" in kinds:
         flags.append(F.when(F.col(primary_key(table)).isNull(), F.lit(primary_key_name(table))))
     if "not_null" in kinds:
@@ -156,11 +171,11 @@ def row_violations(star: Star, table: str, kinds=ROW_KINDS, parents=None, small=
     if "foreign_key" in kinds and any(c == table for c, _, _, _ in FOREIGN_KEYS):
         if parents is None:
             parents, small = _parents(star)
+        lost = [_explode(rows, table, [F.lit(name)]) for _, name, rows in lost_references(df, table, parents, small)]
         df, ref_flags = with_reference_flags(df, table, parents, small)
         flags += ref_flags
-    if not flags:
-        return None
-    return _explode(df, table, flags)
+    parts = [_explode(df, table, flags), *lost] if flags else lost
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def key_violations(star: Star, table: str, kinds=KEY_KINDS) -> list[DataFrame]:

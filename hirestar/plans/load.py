@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestar.operators.quality import (
+    lost_references,
     not_null_flags,
     rule_flags,
     validate_star,
     with_reference_flags,
 )
-from hirestar.operators.joins import is_small
+from hirestar.operators.joins import GROWING, is_small
 from hirestar.schema import SCHEMAS, TABLES, UNIQUE_KEYS, Star, primary_key, primary_key_name
 from hirestar.sources import tables
 from hirestar.sources.csv import check_parsed, csv_path, parse_table_csv, typed_table
@@ -97,10 +98,19 @@ def load_star_csv(spark: SparkSession, folder: str, target: str) -> DataFrame:
     return spark.createDataFrame([(t, rows[t], bad[t], ok) for t in TABLES], LOAD_COLUMNS)
 
 
+# Tables that grow with the business.
+LARGE = ("fact_rental", *GROWING)
+
 QUARANTINE_COLUMNS = "table_name string, rows_in bigint, rows_loaded bigint, rows_quarantined bigint"
 
 
-def _key_flags(df: DataFrame, table: str) -> tuple[DataFrame, list]:
+def _stored(values: DataFrame, folder: str) -> DataFrame:
+    """``values`` from a written copy: its size is known, so that few values do not make Spark shuffle the rows they mark."""
+    values.write.mode("errorifexists").parquet(folder)
+    return values.sparkSession.read.schema(values.schema).parquet(folder)
+
+
+def _key_flags(df: DataFrame, table: str, folder: str) -> tuple[DataFrame, list]:
     """Marks rows holding a repeated or null primary key, or a repeated natural key."""
     flags = []
     pk = primary_key(table)
@@ -114,6 +124,8 @@ def _key_flags(df: DataFrame, table: str) -> tuple[DataFrame, list]:
             .where(F.col("count") > 1)
             .select(F.col(col).alias(f"__k_{col}"), F.lit(True).alias(mark))
         )
+        if table in LARGE:
+            repeated = _stored(repeated, f"{folder}/{mark}")
         df = df.join(repeated, df[col] == repeated[f"__k_{col}"], "left").drop(f"__k_{col}")
         cond = F.col(mark).isNotNull()
         if col == pk:
@@ -122,6 +134,20 @@ def _key_flags(df: DataFrame, table: str) -> tuple[DataFrame, list]:
     return df, flags
 
 
+def _lost_flags(
+    df: DataFrame, table: str, loaded: dict[str, DataFrame], small: dict[str, bool], folder: str
+) -> tuple[DataFrame, list]:
+    """Marks rows whose reference to a large table matches none of its loaded rows."""
+    flags = []
+    for col, name, lost in lost_references(df, table, loaded, small):
+        mark = f"__lost_{col}"
+        values = lost.select(F.col(col).alias(f"__k_{col}")).distinct().withColumn(mark, F.lit(True))
+        values = _stored(values, f"{folder}/{mark}")
+        df = df.join(values, df[col] == values[f"__k_{col}"], "left").drop(f"__k_{col}")
+        flags.append(F.when(F.col(mark), F.lit(name)))
+    return df, flags
+
+
 def load_star_quarantine(star: Star, target: str) -> DataFrame:
     """Loads every valid row and sets each invalid row aside with the constraints it breaks.
 
@@ -143,9 +169,11 @@ def load_star_quarantine(star: Star, target: str) -> DataFrame:
     staging = f"{target.rstrip('/')}/_judged-{version}"
     for t in TABLES:
         cols = [f.name for f in SCHEMAS[t].fields]
-        df, key_flags = _key_flags(star.table(t), t)
+        found = f"{staging}/_found/{t}"
+        df, lost_flags = _lost_flags(star.table(t), t, loaded, small, found)
+        df, key_flags = _key_flags(df, t, found)
         df, ref_flags = with_reference_flags(df, t, loaded, small)
-        flags = key_flags + not_null_flags(t) + rule_flags(t) + ref_flags
+        flags = key_flags + not_null_flags(t) + rule_flags(t) + ref_flags + lost_flags
         marked = df.select(*cols, F.array_sort(F.filter(F.array(*flags), lambda x: x.isNotNull())).alias("broken"))
         marked.write.mode("errorifexists").parquet(f"{staging}/{t}")
         marked = spark.read.schema(marked.schema).parquet(f"{staging}/{t}")

@@ -69,3 +69,8 @@ def test_preview_looks_for_the_first_bookings_among_ids(large_customers):
     assert "first_id" in plan_text(preview)
     order = ["rental_id", "created_at"]
     assert rows(preview) == rows(enriched.rental_enriched(large_customers).orderBy(*order).limit(10))
+
+
+def test_references_to_customers_are_checked_by_id_alone(large_customers):
+    tree = plan_text(quality.check_foreign_keys(large_customers))
+    assert re.search(r"Left keys \[1\]: \[customer_id#\d+L?\]\s+Right keys \[1\]: \[__key#", tree)
