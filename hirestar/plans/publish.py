@@ -38,7 +38,7 @@ def publish_star(star: Star, location: str) -> DataFrame:
     Customers get new numbers in the order they joined, and made-up names and
     addresses. Bookings follow the new numbers and get a reference made from
     their id. A booking without a known customer has none in the copy. The
-    table that leads from old to new numbers is removed at the end.
+    tables that lead from old to new numbers are removed at the end.
     """
     spark = star.spark
     folder = run_folder(spark, "customer_numbers")
@@ -53,7 +53,11 @@ def publish_star(star: Star, location: str) -> DataFrame:
             "phone": F.lit(None).cast("string"),
         }
     )
-    numbers = customers.groupBy("customer_id").agg(F.min("number").alias("number"))
+    # Stored first: a join to a stored table can be split where one customer has very many bookings.
+    # Numbers fit in memory part by part, so the bookings need not be sorted.
+    by_customer = run_folder(spark, "customer_numbers")
+    customers.groupBy("customer_id").agg(F.min("number").alias("number")).write.parquet(by_customer)
+    numbers = spark.read.parquet(by_customer).hint("shuffle_hash")
     bookings = star.fact_rental.join(numbers, "customer_id", "left").withColumns(
         {"customer_id": F.col("number"), "booking_reference": F.format_string("RB%06d", "rental_id")}
     )
@@ -62,6 +66,7 @@ def publish_star(star: Star, location: str) -> DataFrame:
         tables.write_tables({t: copied[t].select(*SCHEMAS[t].fieldNames()) for t in TABLES}, location)
     finally:
         tables.discard(spark, folder)
+        tables.discard(spark, by_customer)
     return read_published(spark, location).dim_customer
 
 
