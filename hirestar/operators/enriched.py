@@ -8,7 +8,8 @@ as semi-joins on the key alone. Columns not asked for are never read.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,7 +160,11 @@ def _roles(star: Star) -> list[tuple[str, DataFrame, str, str, dict[str, str]]]:
 
 
 def rental_enriched(
-    star: Star, columns: Iterable[str] | None = None, with_customer: bool = True, carry: tuple[str, ...] = ()
+    star: Star,
+    columns: Iterable[str] | None = None,
+    with_customer: bool = True,
+    carry: tuple[str, ...] = (),
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per stored booking whose references (other than promo) all resolve.
 
@@ -172,13 +177,16 @@ def rental_enriched(
     first) are broadcast; large ones, customer and motorcycle at scale, are
     shuffled joins, run first so that the names and places of the other
     dimensions are never shuffled. The customer, the largest, comes before all.
+    ``arrange`` repartitions the rows by their rental id or booking date, likewise
+    before the small dimensions add names and places; the result keeps its partitions.
     """
     wanted = list(ENRICHED_COLUMNS) if columns is None else list(columns)
     unknown = set(wanted) - set(ENRICHED_COLUMNS)
     if unknown:
         raise ValueError(f"not enriched columns: {sorted(unknown)}")
     if star.enriched is not None and not carry:
-        return star.enriched.select(*wanted)
+        rows = star.enriched.select(*wanted)
+        return arrange(rows) if arrange else rows
     need = set(wanted)
 
     roles = [r for r in _roles(star) if with_customer or r[0] != "dim_customer"]
@@ -192,19 +200,25 @@ def rental_enriched(
         fact_cols.add("promo_id")
     df = star.fact_rental.select(*sorted(fact_cols))
 
-    ordered = sorted(roles, key=lambda r: (is_small(star, r[0]), r[0] != "dim_customer"))
-    for table, dim, fact_key, dim_key, outputs in ordered:
+    def join_role(df: DataFrame, role: tuple) -> DataFrame:
+        table, dim, fact_key, dim_key, outputs = role
         picked = {out: src for out, src in outputs.items() if out in need}
         small = is_small(star, table)
-        if picked:
-            right = dim.select(dim_key, *[F.col(src).alias(out) for out, src in picked.items()])
-            df = join_dimension(df, right, fact_key, dim_key, "inner", small)
-        else:
-            df = join_dimension(df, dim.select(dim_key), fact_key, dim_key, "left_semi", small)
+        if not picked:
+            return join_dimension(df, dim.select(dim_key), fact_key, dim_key, "left_semi", small)
+        right = dim.select(dim_key, *[F.col(src).alias(out) for out, src in picked.items()])
+        how = "left" if table == "dim_promo" else "inner"
+        return join_dimension(df, right, fact_key, dim_key, how, small)
 
     if "promo_code" in need:
-        promo = star.dim_promo.select("promo_id", F.col("code").alias("promo_code"))
-        df = join_dimension(df, promo, "promo_id", "promo_id", "left", is_small(star, "dim_promo"))
+        roles.append(("dim_promo", star.dim_promo, "promo_id", "promo_id", {"promo_code": "code"}))
+    late = {r[2] for r in roles if is_small(star, r[0]) and not (arrange and r[2] == "booking_date_key")}
+    early = sorted((r for r in roles if r[2] not in late), key=lambda r: r[0] != "dim_customer")
+    df = reduce(join_role, early, df)
+    if arrange:
+        df = arrange(df)
+    df = reduce(join_role, (r for r in roles if r[2] in late), df)
+    if "promo_code" in need:
         df = df.withColumn("promo_code", F.coalesce(F.col("promo_code"), F.lit(NO_PROMO)))
 
     out: list[Column] = []

@@ -30,11 +30,13 @@ def write_enriched(star: Star, location: str, version_folder: str | None = None)
 
     Rows are range-partitioned on booking date (and rental id, so that one
     busy day can still be split) before the write, so each month is written
-    by few tasks into few files.
+    by few tasks into few files. Names and places are added after that, so
+    they are not shuffled, and one sort serves both the months and their rows.
     """
-    rows = rental_enriched(star).withColumn(MONTH, F.trunc("booking_date", "month"))
     keys = ("booking_date", "rental_id")
-    laid = tables.by_range(rows, star.fact_rental.count(), *keys).sortWithinPartitions(*keys)
+    bookings = star.fact_rental.count()
+    rows = rental_enriched(star, arrange=lambda df: tables.by_range(df, bookings, *keys))
+    laid = rows.withColumn(MONTH, F.trunc("booking_date", "month")).sortWithinPartitions(MONTH, *keys)
     if version_folder is not None:
         laid.write.mode("errorifexists").partitionBy(MONTH).parquet(version_folder)
         return version_folder

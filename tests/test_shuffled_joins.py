@@ -64,6 +64,14 @@ def test_bookings_are_shuffled_before_names_are_added(large_customers):
     assert tree.index("Left keys [1]: [customer_id") < tree.index("Left keys [1]: [channel_id")
 
 
+def test_rows_are_arranged_before_names_are_added(large_customers):
+    by_date = lambda df: df.repartitionByRange(4, "booking_date", "rental_id")
+    arranged = enriched.rental_enriched(large_customers, arrange=by_date)
+    tree = plan_text(arranged)
+    assert tree.index("Left keys [1]: [customer_id") < tree.index("rangepartitioning(") < tree.index("Left keys [1]: [channel_id")
+    assert same_rows(rows(arranged), rows(enriched.rental_enriched(large_customers)), False)
+
+
 def test_preview_looks_for_the_first_bookings_among_ids(large_customers):
     preview = analyses.enriched_preview(large_customers)
     assert "first_id" in plan_text(preview)
