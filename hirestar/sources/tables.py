@@ -53,8 +53,8 @@ def current_version(spark: SparkSession, location: str) -> str | None:
     return row["v"] if row else None
 
 
-# About 100 MB of booking rows, so that a sorted write neither spills much nor makes tiny files.
-ROWS_PER_PARTITION = 1 << 20
+# About 50 MB of booking rows, so that a sorted write neither spills much nor makes tiny files.
+ROWS_PER_PARTITION = 1 << 19
 
 
 def by_range(df: DataFrame, rows: int, *keys: str) -> DataFrame:
