@@ -71,3 +71,15 @@ def test_repeated_and_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, text), (None, text[:250]), (5, "q"), (5, "q")], "doc_id bigint, text string")
     assert sorted(len(r["kept"]) for r in suffix_index.remove_repeats(docs).collect()) == [0, 1, 1, len(text) - 250]
     assert suffix_index.remove_repeats(docs.where("false")).count() == 0
+
+
+def test_a_small_corpus_builds_and_merges_levels(spark, monkeypatch):
+    built, add = [], suffix_index.SuffixIndex.add
+
+    def noted(index, rows):
+        add(index, rows)
+        built.append([size for size, _ in index.levels])
+
+    monkeypatch.setattr(suffix_index.SuffixIndex, "add", noted)
+    suffix_index.remove_repeats(documents(spark, ["text " * 90, "other text " * 40]))
+    assert built == [[1], [2], [2, 1]]
