@@ -88,3 +88,9 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(10, 40)] + [(3, 7), (50, 50)]
     roots = {r[0]: r[1] for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
     assert roots == dict.fromkeys(range(100, 141), 100) | dict.fromkeys([3, 7, *range(10, 40)], 3)
+
+
+def test_members_of_one_class_are_not_compared_again(spark):
+    pairs = spark.createDataFrame([(2, 1), (3, 2), (4, 1), (6, 5)], "a bigint, b bigint")
+    roots = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "row bigint, root bigint")
+    assert sorted(map(tuple, dart_minhash._apart(pairs, roots).collect())) == [(4, 1), (6, 5)]
