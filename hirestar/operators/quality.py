@@ -126,6 +126,22 @@ def lost_references(
     return out
 
 
+def lost_values(
+    df: DataFrame, table: str, parents: dict[str, DataFrame], small: dict[str, bool]
+) -> list[tuple[str, str, DataFrame]]:
+    """(column, constraint, values that match no key with their number of rows ``n``) per reference to a large table.
+
+    Rows are counted before values are looked up, so a value held by very many rows is shuffled once per task.
+    """
+    out = []
+    for child, col, parent, key in FOREIGN_KEYS:
+        if child == table and not small.get(parent, False):
+            keys = parents[parent].select(F.col(key).alias("__key"))
+            held = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+            out.append((col, foreign_key_name(table, col), held.join(keys, F.col(col) == F.col("__key"), "left_anti")))
+    return out
+
+
 def _explode(df: DataFrame, table: str, flags: list[Column]) -> DataFrame:
     broken = F.filter(F.array(*flags), lambda x: x.isNotNull())
     return df.select(
@@ -153,11 +169,12 @@ ROW_KINDS = ("not_null", "check", "foreign_key", "primary_key")
 KEY_KINDS = ("primary_key", "unique")
 
 
-def row_violations(star: Star, table: str, kinds=ROW_KINDS, parents=None, small=None) -> DataFrame | None:
+def row_violations(star: Star, table: str, kinds=ROW_KINDS, parents=None, small=None, lost_rows=True) -> DataFrame | None:
     """Row-level violations of one table in a single pass over it.
 
     Covers required columns, row rules, references and null primary keys, as
     selected by ``kinds``; one output row per stored row and broken constraint.
+    Without ``lost_rows``, references to large tables are left to ``lost_values``.
     """
     df = star.table(table)
     flags: list[Column] = []
@@ -171,7 +188,8 @@ def row_violations(star: Star, table: str, kinds=ROW_KINDS, parents=None, small=
     if "foreign_key" in kinds and any(c == table for c, _, _, _ in FOREIGN_KEYS):
         if parents is None:
             parents, small = _parents(star)
-        lost = [_explode(rows, table, [F.lit(name)]) for _, name, rows in lost_references(df, table, parents, small)]
+        if lost_rows:
+            lost = [_explode(rows, table, [F.lit(name)]) for _, name, rows in lost_references(df, table, parents, small)]
         df, ref_flags = with_reference_flags(df, table, parents, small)
         flags += ref_flags
     parts = [_explode(df, table, flags), *lost] if flags else lost
@@ -199,12 +217,12 @@ def key_violations(star: Star, table: str, kinds=KEY_KINDS) -> list[DataFrame]:
     ]
 
 
-def _collect(star: Star, row_kinds=(), key_kinds=()) -> DataFrame:
+def _collect(star: Star, row_kinds=(), key_kinds=(), lost_rows=True) -> DataFrame:
     parents, small = _parents(star) if "foreign_key" in row_kinds else (None, None)
     parts = []
     for t in TABLES:
         if row_kinds:
-            part = row_violations(star, t, row_kinds, parents, small)
+            part = row_violations(star, t, row_kinds, parents, small, lost_rows)
             if part is not None:
                 parts.append(part)
         if key_kinds:
@@ -261,9 +279,15 @@ def validate_star(star: Star) -> DataFrame:
     declared = star.spark.createDataFrame(
         declared_constraints(), "table_name string, constraint_name string, kind string"
     )
-    counts = all_violations(star).groupBy("table_name", "constraint_name").agg(
-        F.count(F.lit(1)).alias("violations")
-    )
+    rows = _collect(star, row_kinds=ROW_KINDS, key_kinds=KEY_KINDS, lost_rows=False)
+    parents, small = _parents(star)
+    lost = [
+        values.select(F.lit(t).alias("table_name"), F.lit(name).alias("constraint_name"), "n")
+        for t in TABLES
+        for _, name, values in lost_values(star.table(t), t, parents, small)
+    ]
+    found = reduce(DataFrame.unionByName, lost, rows.select("table_name", "constraint_name", F.lit(1).cast("bigint").alias("n")))
+    counts = found.groupBy("table_name", "constraint_name").agg(F.sum("n").alias("violations"))
     # At most one count per declared constraint, so the broadcast is bounded by 110 rows.
     return (
         declared.join(F.broadcast(counts), ["table_name", "constraint_name"], "left")

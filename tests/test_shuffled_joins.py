@@ -82,3 +82,9 @@ def test_preview_looks_for_the_first_bookings_among_ids(large_customers):
 def test_references_to_customers_are_checked_by_id_alone(large_customers):
     tree = plan_text(quality.check_foreign_keys(large_customers))
     assert re.search(r"Left keys \[1\]: \[customer_id#\d+L?\]\s+Right keys \[1\]: \[__key#", tree)
+
+
+def test_bookings_are_counted_by_customer_before_customers_are_looked_up(large_customers):
+    tree = plan_text(quality.validate_star(large_customers))
+    shuffled = re.findall(r"Input \[\d+\]: \[(.*)\]\s+Arguments: hashpartitioning\(customer_id", tree)
+    assert shuffled and not any("rental_id" in columns for columns in shuffled)
