@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestar.operators.quality import (
-    lost_references,
+    lost_values,
     not_null_flags,
     rule_flags,
     validate_star,
@@ -139,9 +139,9 @@ def _lost_flags(
 ) -> tuple[DataFrame, list]:
     """Marks rows whose reference to a large table matches none of its loaded rows."""
     flags = []
-    for col, name, lost in lost_references(df, table, loaded, small):
+    for col, name, lost in lost_values(df, table, loaded, small):
         mark = f"__lost_{col}"
-        values = lost.select(F.col(col).alias(f"__k_{col}")).distinct().withColumn(mark, F.lit(True))
+        values = lost.select(F.col(col).alias(f"__k_{col}"), F.lit(True).alias(mark))
         values = _stored(values, f"{folder}/{mark}")
         df = df.join(values, df[col] == values[f"__k_{col}"], "left").drop(f"__k_{col}")
         flags.append(F.when(F.col(mark), F.lit(name)))
